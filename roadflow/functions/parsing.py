@@ -25,11 +25,11 @@ def parse_iso_date(text: Column) -> Column:
 def truncated_count(text: Column) -> Column:
     """Decimal text truncated toward zero as a bigint ('12.7' -> 12, '-2.7' -> -2), else null.
 
-    The integer part is taken from the text itself, so no value passes
-    through a double and loses digits.
+    Once the text is known to be sign, digits and an optional fraction, its
+    integer part is the text before the point, so no value passes through a
+    double and loses digits.
     """
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(DECIMAL_PATTERN), whole.try_cast("bigint"))
+    return F.when(text.rlike(DECIMAL_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def strict_integer(text: Column, type_name: str = "int") -> Column:

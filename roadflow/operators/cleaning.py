@@ -45,14 +45,41 @@ def bucket_means(df: DataFrame, drop_hourly: bool = True) -> DataFrame:
     return out.drop(*HOURLY_COLUMNS) if drop_hourly else out
 
 
+PARSE_METRICS = "count_file_parse"
+
+
+def parse_counts(raw: DataFrame) -> DataFrame:
+    """Parse the date and the 24 hourly counts of the count file in one projection.
+
+    Adds ``parsed_date``; unparsable values become null. The result carries
+    observed metrics named ``count_file_parse`` (rows, rows with an unusable
+    date, rows with an unparsable hour), which also keeps later filters from
+    being rewritten into repeated parsing of the same text.
+    """
+    others = [F.col(f"`{c}`") for c in raw.columns if c not in HOURLY_COLUMNS]
+    parsed = raw.select(*others, *[truncated_count(F.col(c)).alias(c) for c in HOURLY_COLUMNS],
+                        parse_iso_date(F.col("date")).alias("parsed_date"))
+    return parsed.observe(
+        PARSE_METRICS,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("parsed_date").isNull()).alias("unusable_dates"),
+        F.count_if(~all_present(HOURLY_COLUMNS)).alias("unparsable_counts"),
+    )
+
+
 def complete_bucket_rows(raw: DataFrame, require_date: bool = False) -> DataFrame:
-    """Rows whose 24 hourly counts all parse (and, if asked, whose date parses), with buckets."""
-    parsed = truncate_counts(raw)
-    keep = all_present(HOURLY_COLUMNS)
+    """Rows whose 24 hourly counts all parse (and, if asked, whose date parses), with buckets.
+
+    A bucket is null exactly when one of its hours is, so requiring all six
+    buckets requires all 24 hours.
+    """
+    rows = bucket_means(parse_counts(raw))
+    keep = all_present(BUCKETS)
     if require_date:
-        parsed = parse_dates(parsed)
         keep = keep & F.col("parsed_date").isNotNull()
-    return bucket_means(parsed.where(keep))
+    else:
+        rows = rows.drop("parsed_date")
+    return rows.where(keep)
 
 
 @dataclass(frozen=True)

@@ -251,3 +251,220 @@ def direction_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian kernel density of the cleaned rows' direction codes on a 200-point grid."""
     return profiling.kernel_density(_clean(spark, tables_dir), "direction_of_travel")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in plain SQL over a view named traffic_counts (and
+# stations), used by the test suite as an independent statement of each query.
+
+def _hour_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS BIGINT) END")
+
+
+_HOUR_ALIASES = [f"h{i}" for i in range(24)]
+_BUCKET_SQL = ", ".join(
+    f'CAST({" + ".join(_HOUR_ALIASES[4 * i:4 * i + 4])} AS DOUBLE) / 4 AS "{b}"' for i, b in enumerate(BUCKETS))
+_TOTAL_SQL = " + ".join(f'"{b}"' for b in BUCKETS)
+
+
+def _stats_sql(source: str) -> str:
+    return "SELECT " + ", ".join(
+        f'avg("{b}") AS m{i}, stddev_pop("{b}") AS s{i}' for i, b in enumerate(BUCKETS)) + f" FROM {source}"
+
+
+def _z_sql(i: int, b: str, row: str = "r", stats: str = "s") -> str:
+    return f'(CASE WHEN {stats}.s{i} = 0 THEN 0 ELSE abs({row}."{b}" - {stats}.m{i}) / {stats}.s{i} END)'
+
+
+_ALL_Z_BELOW_3 = " AND ".join(f"{_z_sql(i, b)} < 3" for i, b in enumerate(BUCKETS))
+
+# CTEs: bucket_rows (all 24 hours parse), bucket_stats, filtered_rows (z < 3
+# over bucket_rows), clean_rows (valid date too, fitted on its own rows,
+# complete, names shortened).
+COUNT_ROWS_CTE = f"""
+parsed_counts AS (
+  SELECT station_id, date, direction_of_travel, lane_of_travel, direction_of_travel_name,
+         functional_classification, functional_classification_name, day_of_data, day_of_week,
+         month_of_data, fips_state_code, record_type, year_of_data,
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS parsed_date,
+         {", ".join(f"{_hour_sql(c)} AS h{i}" for i, c in enumerate(HOURLY_COLUMNS))}
+  FROM traffic_counts),
+bucket_base AS (
+  SELECT * EXCLUDE ({", ".join(_HOUR_ALIASES)}), {_BUCKET_SQL}
+  FROM parsed_counts WHERE {" AND ".join(f"{h} IS NOT NULL" for h in _HOUR_ALIASES)}),
+bucket_rows AS (SELECT *, {_TOTAL_SQL} AS total_traffic FROM bucket_base),
+bucket_stats AS ({_stats_sql("bucket_rows")}),
+filtered_rows AS (SELECT r.* FROM bucket_rows r, bucket_stats s WHERE {_ALL_Z_BELOW_3}),
+dated_rows AS (SELECT * FROM bucket_rows WHERE parsed_date IS NOT NULL),
+dated_stats AS ({_stats_sql("dated_rows")}),
+kept_rows AS (
+  SELECT r.* FROM dated_rows r, dated_stats s
+  WHERE {_ALL_Z_BELOW_3} AND r.direction_of_travel_name IS NOT NULL
+    AND r.functional_classification IS NOT NULL AND r.functional_classification_name IS NOT NULL),
+clean_rows AS (
+  SELECT * REPLACE (CASE direction_of_travel_name
+      {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in COMBINED_DIRECTION_NAMES.items())}
+      ELSE direction_of_travel_name END AS direction_of_travel_name)
+  FROM kept_rows)
+"""
+
+_BUCKET_COLS_SQL = ", ".join(f'"{b}"' for b in BUCKETS)
+_MEANS_SQL = ", ".join(f'avg("{b}") AS "mean_{b}"' for b in BUCKETS)
+
+PARSE_COUNT_DATES_SQL = """
+SELECT station_id, date, direction_of_travel, lane_of_travel,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS parsed_date
+FROM traffic_counts
+"""
+
+TRUNCATE_HOURLY_COUNTS_SQL = (
+    "SELECT station_id, date, direction_of_travel, lane_of_travel, "
+    + ", ".join(f"{_hour_sql(c)} AS {c}" for c in HOURLY_COLUMNS) + " FROM traffic_counts")
+
+BUCKET_MEANS_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT station_id, date, direction_of_travel, lane_of_travel, {_BUCKET_COLS_SQL}, total_traffic FROM bucket_rows"""
+
+ZSCORE_FILTER_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT station_id, date, direction_of_travel, lane_of_travel, {_BUCKET_COLS_SQL}, total_traffic FROM filtered_rows"""
+
+ZSCORE_FLAGS_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT * FROM (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT r.station_id, r.date, r.direction_of_travel, r.lane_of_travel, '{b}' AS bucket,
+         r."{b}" AS value, {_z_sql(i, b)} AS z FROM bucket_rows r, bucket_stats s"""
+    for i, b in enumerate(BUCKETS)) + "\n) WHERE z > 3"
+
+CALENDAR_FEATURES_SQL = """
+SELECT d AS date, CAST(day(d) AS INT) AS day, CAST(month(d) AS INT) AS month, CAST(isodow(d) AS INT) AS weekday,
+       CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INT) AS date_key, count(*) AS rows
+FROM (SELECT CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d FROM traffic_counts)
+WHERE d IS NOT NULL GROUP BY d
+"""
+
+CODE_NAME_LOOKUP_SQL = """
+WITH pairs AS (
+  SELECT 'functional_classification' AS kind, functional_classification AS code,
+         functional_classification_name AS name FROM traffic_counts
+  UNION ALL
+  SELECT 'direction_of_travel', CAST(direction_of_travel AS VARCHAR), direction_of_travel_name FROM traffic_counts),
+counted AS (SELECT kind, code, name, count(*) AS n FROM pairs WHERE code IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY kind, code
+                                       ORDER BY name IS NULL, n DESC, name COLLATE "C") AS rk FROM counted)
+SELECT kind, code, name, n FROM ranked WHERE rk = 1
+"""
+
+ONE_HOT_ROAD_CLASS_SQL = "SELECT station_id, date, functional_classification, " + ", ".join(
+    f"CAST(coalesce((CASE WHEN functional_classification IN ({', '.join(repr(r) for r in RARE_ROAD_CLASSES)}) "
+    f"THEN '{OTHER_ROAD_CLASS}' ELSE functional_classification END) = '{c}', false) AS INT) "
+    f"AS functional_classification_{c}" for c in ROAD_CLASS_CATEGORIES) + " FROM traffic_counts"
+
+VOLUME_BY_DIRECTION_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT direction_of_travel_name, {_MEANS_SQL} FROM clean_rows GROUP BY direction_of_travel_name"""
+
+VOLUME_BY_LANE_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT lane_of_travel, {_MEANS_SQL} FROM clean_rows GROUP BY lane_of_travel"""
+
+VOLUME_BY_ROAD_CLASS_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT functional_classification_name, {_MEANS_SQL} FROM clean_rows GROUP BY functional_classification_name"""
+
+VOLUME_BY_WEEKDAY_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT day_of_week, {_MEANS_SQL} FROM clean_rows GROUP BY day_of_week"""
+
+VOLUME_BY_URBAN_INTERSTATE_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT CAST(functional_classification = '1U' AS INT) AS urban_interstate, {_MEANS_SQL}
+FROM clean_rows GROUP BY 1"""
+
+VOLUME_WEEKDAY_DISTRIBUTION_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT day_of_week, CAST(floor("1_to_4" / 50) * 50 AS DOUBLE) AS band_start, count(*) AS rows
+FROM clean_rows GROUP BY 1, 2"""
+
+ROUTE_ADVICE_SQL = f"""WITH {COUNT_ROWS_CTE},
+lanes AS (SELECT DISTINCT lane_of_travel FROM clean_rows),
+names AS (SELECT DISTINCT direction_of_travel_name FROM clean_rows),
+sums AS (SELECT lane_of_travel, direction_of_travel_name, sum("13_to_16") AS total FROM clean_rows GROUP BY 1, 2)
+SELECT l.lane_of_travel, n.direction_of_travel_name, '13_to_16' AS bucket, CAST(coalesce(s.total, 0) AS DOUBLE) AS total
+FROM lanes l CROSS JOIN names n
+LEFT JOIN sums s ON s.lane_of_travel = l.lane_of_travel AND s.direction_of_travel_name = n.direction_of_travel_name"""
+
+COUNT_DISTINCT_LANES_STATIONS_SQL = f"""WITH {COUNT_ROWS_CTE}
+SELECT (SELECT count(DISTINCT lane_of_travel) FROM traffic_counts) AS lanes,
+       (SELECT count(DISTINCT station_id) FROM traffic_counts) AS stations,
+       (SELECT count(DISTINCT station_id) FROM clean_rows) AS clean_stations"""
+
+DESCRIBE_BUCKETS_SQL = f"""WITH {COUNT_ROWS_CTE}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{b}' AS bucket, count("{b}") AS n, avg("{b}") AS mean, stddev_samp("{b}") AS std,
+       CAST(min("{b}") AS DOUBLE) AS min, quantile_cont("{b}", 0.25) AS q1, quantile_cont("{b}", 0.5) AS median,
+       quantile_cont("{b}", 0.75) AS q3, CAST(max("{b}") AS DOUBLE) AS max FROM clean_rows""" for b in BUCKETS)
+
+_LONG_STAGES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{stage}' AS stage, '{b}' AS bucket, "{b}" AS value FROM {src}"""
+    for stage, src in (("before", "bucket_rows"), ("after", "filtered_rows")) for b in BUCKETS)
+
+BUCKET_BOX_STATS_SQL = f"""WITH {COUNT_ROWS_CTE},
+long AS ({_LONG_STAGES_SQL}),
+q AS (SELECT stage, bucket, count(value) AS n, quantile_cont(value, 0.25) AS q1,
+             quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3 FROM long GROUP BY 1, 2)
+SELECT q.stage, q.bucket, q.n, q.q1, q.median, q.q3,
+       CAST(min(CASE WHEN l.value >= q.q1 - 1.5 * (q.q3 - q.q1) THEN l.value END) AS DOUBLE) AS lower_whisker,
+       CAST(max(CASE WHEN l.value <= q.q3 + 1.5 * (q.q3 - q.q1) THEN l.value END) AS DOUBLE) AS upper_whisker,
+       count(*) FILTER (WHERE l.value < q.q1 - 1.5 * (q.q3 - q.q1) OR l.value > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN long l USING (stage, bucket) GROUP BY ALL"""
+
+
+def _histogram_sql(source: str, col: str) -> str:
+    return f"""
+vals AS (SELECT CAST({col} AS DOUBLE) AS x FROM {source} WHERE {col} IS NOT NULL),
+st AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi,
+              2 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) * pow(count(*), -1.0 / 3) AS w FROM vals),
+nb AS (SELECT *, CASE WHEN hi = lo OR w <= 0 THEN 1
+                      ELSE CAST(least(greatest(ceil((hi - lo) / w), 1), 50) AS INT) END AS bins FROM st),
+bw AS (SELECT *, (hi - lo) / bins AS width FROM nb),
+binned AS (SELECT CASE WHEN bw.hi = bw.lo THEN 1
+                       ELSE CAST(least(floor((v.x - bw.lo) / bw.width) + 1, bw.bins) AS INT) END AS bin, count(*) AS c
+           FROM vals v, bw GROUP BY 1),
+grid AS (SELECT CAST(g AS INT) AS bin FROM bw, generate_series(1, bw.bins) AS t(g))
+SELECT g.bin, bw.lo + (g.bin - 1) * bw.width AS lower, bw.lo + g.bin * bw.width AS upper,
+       coalesce(b.c, 0) AS count,
+       CASE WHEN bw.hi = bw.lo THEN 1.0 ELSE coalesce(b.c, 0) / (bw.n * bw.width) END AS density
+FROM grid g CROSS JOIN bw LEFT JOIN binned b ON b.bin = g.bin"""
+
+
+DIRECTION_HISTOGRAM_SQL = f"WITH {COUNT_ROWS_CTE}, " + _histogram_sql("clean_rows", "direction_of_travel")
+
+KERNEL_DENSITY_SQL = f"""WITH {COUNT_ROWS_CTE},
+vals AS (SELECT CAST(direction_of_travel AS DOUBLE) AS x FROM clean_rows),
+st AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM vals),
+grid AS (SELECT CAST(k + 1 AS INT) AS point,
+                CASE WHEN k = 199 THEN hi + 3 * h ELSE (lo - 3 * h) + k * (((hi + 3 * h) - (lo - 3 * h)) / 199) END AS gx
+         FROM st, generate_series(0, 199) AS t(k))
+SELECT g.point, g.gx AS x, sum(exp(-pow((g.gx - v.x) / st.h, 2) / 2)) / (st.n * st.h * sqrt(2 * pi())) AS density
+FROM grid g CROSS JOIN vals v CROSS JOIN st GROUP BY g.point, g.gx, st.n, st.h"""
+
+_COUNT_COLUMN_LIST = ["functional_classification", "functional_classification_name", "fips_state_code",
+                      "direction_of_travel", "direction_of_travel_name"]
+_STATION_COLUMN_LIST = ["calibration_of_weighing_system", "calibration_of_weighing_system_name",
+                        "algorithm_of_vehicle_classification", "algorithm_of_vehicle_classification_name"]
+
+VALUE_COUNTS_SQL = f"""WITH {COUNT_ROWS_CTE},
+kept_stations AS (SELECT * FROM stations
+                  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND station_location IS NOT NULL),
+long AS (
+""" + "\nUNION ALL\n".join(
+    [f"  SELECT 'traffic_counts' AS \"table\", '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM clean_rows"
+     for c in _COUNT_COLUMN_LIST]
+    + [f"  SELECT 'stations', '{c}', CAST({c} AS VARCHAR) FROM kept_stations" for c in _STATION_COLUMN_LIST]
+) + """)
+SELECT "table", "column", value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY ALL"""
+
+
+def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of five cleaned count columns and four columns of complete station records."""
+    stations = read_table(spark, tables_dir, "stations")
+    complete = cleaning.drop_null_rows(stations, subset=["latitude", "longitude", "station_location"])
+    return profiling.value_counts(_clean(spark, tables_dir), _COUNT_COLUMN_LIST, "traffic_counts").unionByName(
+        profiling.value_counts(complete, _STATION_COLUMN_LIST, "stations"))
