@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.buckets import bucket_for_hour
 from roadflow.functions.calendar import date_key, iso_weekday
 from roadflow.operators import aggregates, cleaning, encoding, profiling
-from roadflow.schema import BUCKETS, FEATURES, HOURLY_COLUMNS
+from roadflow.schema import BUCKETS, FEATURES, HOURLY_COLUMNS, TRAFFIC_COUNTS
 from roadflow.sources.tables import read_table
 
 # The two combined-direction names of the count file and their short forms.
@@ -468,3 +468,24 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = cleaning.drop_null_rows(stations, subset=["latitude", "longitude", "station_location"])
     return profiling.value_counts(_clean(spark, tables_dir), _COUNT_COLUMN_LIST, "traffic_counts").unionByName(
         profiling.value_counts(complete, _STATION_COLUMN_LIST, "stations"))
+
+_COUNT_FIELDS = [(f.name, f.dataType.simpleString()) for f in TRAFFIC_COUNTS.fields]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls, "
+    f"CAST(count(*) - count({c}) AS DOUBLE) / count(*) AS fraction FROM traffic_counts" for c, _ in _COUNT_FIELDS)
+
+DROP_EMPTY_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, count({c}) AS non_null, count({c}) > 0 AS kept "
+    f"FROM traffic_counts" for i, (c, _) in enumerate(_COUNT_FIELDS))
+
+DROP_CONSTANT_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS distinct_values, count(*) - count({c}) AS nulls, "
+    + ("true" if c in FEATURES else f"NOT (count(DISTINCT {c}) = 1 AND count(*) - count({c}) = 0)")
+    + " AS kept FROM traffic_counts" for c, _ in _COUNT_FIELDS)
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, "
+    f"CASE typeof(any_value({c})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' "
+    f"WHEN 'BIGINT' THEN 'bigint' ELSE typeof(any_value({c})) END AS type, count(*) AS rows FROM traffic_counts"
+    for i, (c, _) in enumerate(_COUNT_FIELDS))
