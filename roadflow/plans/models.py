@@ -110,13 +110,14 @@ def read_training_table(spark: SparkSession, training_dir: str) -> DataFrame:
     return spark.read.schema(TRAINING_TABLE).parquet(f"{training_dir}/training_table")
 
 
-def _root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+def input_root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder under the shared work folder kept apart for one input folder."""
     return work_path(spark, "roadflow", input_tag(tables_dir), *parts)
 
 
 def ensure_training_table(spark: SparkSession, tables_dir: str) -> str:
     """Build the training table of ``tables_dir`` once; return its folder."""
-    out = _root(spark, tables_dir, "training")
+    out = input_root(spark, tables_dir, "training")
     if not table_exists(spark, f"{out}/training_table"):
         run_build_training_table(spark, table_path(tables_dir, "traffic_counts"), out)
     return out
@@ -186,14 +187,14 @@ def run_train_lane_model(spark: SparkSession, training_dir: str, model_dir: str,
 
 def ensure_volume_models(spark: SparkSession, tables_dir: str) -> str:
     """Train the volume models of ``tables_dir`` once; return the model folder."""
-    model_dir = _root(spark, tables_dir, "models")
+    model_dir = input_root(spark, tables_dir, "models")
     if not table_exists(spark, f"{model_dir}/volume_metrics"):
         run_train_volume_models(spark, ensure_training_table(spark, tables_dir), model_dir)
     return model_dir
 
 
 def _lane_metrics(spark: SparkSession, tables_dir: str, depth: int, name: str) -> DataFrame:
-    model_dir = _root(spark, tables_dir, "models")
+    model_dir = input_root(spark, tables_dir, "models")
     if not table_exists(spark, f"{model_dir}/{name}_metrics"):
         run_train_lane_model(spark, ensure_training_table(spark, tables_dir), model_dir, depth, name)
     return spark.read.parquet(f"{model_dir}/{name}_metrics")
@@ -350,7 +351,7 @@ def run_merge_readings(spark: SparkSession, records_path: str, model_dir: str, w
 def merge_readings_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse after merging every JSON reading record, keyed by message position."""
     model_dir = ensure_volume_models(spark, tables_dir)
-    root = _root(spark, tables_dir, "batch_load")
+    root = input_root(spark, tables_dir, "batch_load")
     run_merge_readings(spark, table_path(tables_dir, "reading_messages"), model_dir, f"{root}/warehouse",
                        f"{root}/quarantine")
     return read_warehouse(spark, f"{root}/warehouse")
