@@ -173,23 +173,21 @@ def null_fractions(df: DataFrame, max_null: float | None = None) -> DataFrame:
 def constant_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(column, distinct_values, nulls, kept): single-valued columns without nulls get kept = false.
 
-    Columns in ``keep`` are always kept. Distinct counts are exact; each
-    column's distinct set is aggregated map-side before the shuffle.
+    Columns in ``keep`` are always kept. Values are compared as text. Every
+    cell becomes a (column, value) pair that is de-duplicated map-side, so
+    the shuffle carries at most one row per distinct value per partition.
     """
-    protected = set(keep or [])
-    counts = df.agg(*[
-        agg for i, c in enumerate(df.columns)
-        for agg in (F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"), F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}"))
-    ])
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("distinct_values"), F.col(f"n{i}").alias("nulls"),
-                 F.lit(c in protected).alias("protected"))
-        for i, c in enumerate(df.columns)
-    ])).alias("e")
-    return counts.select(entries).select(
-        "e.column", "e.distinct_values", "e.nulls",
-        (F.col("e.protected") | ~((F.col("e.distinct_values") == 1) & (F.col("e.nulls") == 0))).alias("kept"),
-    )
+    protected = list(keep or [])
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns
+    ])).alias("cell")
+    per_value = df.select(cells).groupBy("cell.column", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("column").agg(
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"))
+    constant = (F.col("distinct_values") == 1) & (F.col("nulls") == 0)
+    return per_column.select("column", "distinct_values", "nulls",
+                             (F.col("column").isin(protected) | ~constant).alias("kept"))
 
 
 def drop_columns_not_kept(df: DataFrame, decisions: DataFrame) -> DataFrame:

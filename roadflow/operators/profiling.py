@@ -148,9 +148,9 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
 def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid, Scott bandwidth s * n^(-1/5).
 
-    Values are first reduced to (value, count) pairs; then every grid point's
-    density is one more sum in a single aggregation, so no grid-by-data
-    product is ever materialised.
+    Values are first reduced to (value, count) pairs, so the work grows with
+    the number of distinct values, not rows; each pair contributes to every
+    grid point and the contributions are summed per point.
     """
     spark: SparkSession = df.sparkSession
     v = F.col(col).cast("double")
@@ -165,15 +165,12 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     grid[-1] = stop
     counted = df.where(v.isNotNull()).groupBy(v.alias("x")).agg(F.count(F.lit(1)).alias("c"))
     norm = n * h * math.sqrt(2 * math.pi)
-    sums = counted.agg(*[
-        (F.sum(F.col("c") * F.exp(-F.pow((F.lit(x) - F.col("x")) / F.lit(h), 2) / 2)) / F.lit(norm)).alias(f"d{k}")
-        for k, x in enumerate(grid)
-    ])
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(k + 1).alias("point"), F.lit(x).alias("x"), F.col(f"d{k}").alias("density"))
-        for k, x in enumerate(grid)
-    ])).alias("e")
-    return sums.select(entries).select("e.point", "e.x", "e.density")
+    points_of_grid = F.array(*[F.lit(x) for x in grid])
+    contributions = counted.select(F.posexplode(F.transform(
+        points_of_grid, lambda g: F.col("c") * F.exp(-F.pow((g - F.col("x")) / F.lit(h), 2) / 2))).alias("k", "d"))
+    sums = contributions.groupBy("k").agg((F.sum("d") / F.lit(norm)).alias("density"))
+    return sums.select((F.col("k") + 1).cast("int").alias("point"),
+                       F.element_at(points_of_grid, F.col("k") + 1).alias("x"), "density")
 
 
 def value_counts(df: DataFrame, cols: list[str], table: str | None = None) -> DataFrame:
