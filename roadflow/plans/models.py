@@ -128,6 +128,13 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_training_table(spark, ensure_training_table(spark, tables_dir))
 
 
+def count_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the count file per outcome of cleaning: kept, or the first reason for rejecting them."""
+    raw = read_table(spark, tables_dir, "traffic_counts")
+    stats = cleaning.fit_zscore(cleaning.complete_bucket_rows(raw, require_date=True))
+    return classify_count_rows(raw, stats).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training or held-out side of every training row, 80/20 from a hash of its key."""
     table = build_training_table(spark, tables_dir)
@@ -355,3 +362,24 @@ def merge_readings_into_warehouse(spark: SparkSession, tables_dir: str) -> DataF
     run_merge_readings(spark, table_path(tables_dir, "reading_messages"), model_dir, f"{root}/warehouse",
                        f"{root}/quarantine")
     return read_warehouse(spark, f"{root}/warehouse")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_Z_FAILS = " OR ".join(
+    f"coalesce(NOT ({counts._z_sql(i, b)} < 3), true)" for i, b in enumerate(BUCKETS))
+
+COUNT_FILE_REJECTS_SQL = f"""WITH {counts.COUNT_ROWS_CTE},
+all_rows AS (
+  SELECT p.*, """ + ", ".join(
+    f'CAST({" + ".join(f"h{4 * i + k}" for k in range(4))} AS DOUBLE) / 4 AS "{b}"' for i, b in enumerate(BUCKETS)) + \
+    f""" FROM parsed_counts p),
+classified AS (
+  SELECT CASE WHEN r.parsed_date IS NULL THEN 'unusable_date'
+              WHEN """ + " OR ".join(f'r."{b}" IS NULL' for b in BUCKETS) + f""" THEN 'unparsable_count'
+              WHEN {_Z_FAILS} THEN 'outlier'
+              WHEN r.direction_of_travel_name IS NULL OR r.functional_classification IS NULL
+                   OR r.functional_classification_name IS NULL THEN 'missing_value'
+              ELSE 'kept' END AS reason
+  FROM all_rows r, dated_stats s)
+SELECT reason, count(*) AS rows FROM classified GROUP BY reason"""

@@ -42,3 +42,8 @@ PAIRS = [
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in PAIRS])
 def test_query_matches_reference_sql(spark, duck, tables_dir, query, sql):
     assert_same_rows(query(spark, tables_dir), duck, sql)
+
+
+def test_count_file_rejects_matches_reference_sql(spark, duck, tables_dir):
+    from roadflow.plans import models
+    assert_same_rows(models.count_file_rejects(spark, tables_dir), duck, models.COUNT_FILE_REJECTS_SQL)
