@@ -19,6 +19,7 @@ from roadflow.plans import counts
 from roadflow.plans.messages import JSON_TOPIC, RECORD_KEY, decode_json_records, distinct_records, ok_readings
 from roadflow.schema import BUCKETS, BUS_RECORDS, FEATURES, HOURLY_COLUMNS, TARGETS, TRAFFIC_COUNTS, WAREHOUSE_COLUMNS
 from roadflow.session import input_tag, work_path
+from roadflow.sources.model_store import load_model_set, save_model, save_model_set
 from roadflow.sources.storage import table_exists, write_table
 from roadflow.sources.tables import read_table, table_path
 
@@ -163,8 +164,7 @@ def run_train_volume_models(spark: SparkSession, training_dir: str, model_dir: s
     scorer = forests.combined_scorer(assembler, [f.model for f in fitted])
     metrics = forests.regression_metrics(forests.score(test, scorer), TARGETS).collect()
     seconds = {f.target: f.train_seconds for f in fitted}
-    for f in fitted:
-        PipelineModel(stages=[assembler, f.model]).write().overwrite().save(f"{model_dir}/traffic_model_{f.target}")
+    save_model_set({f.target: PipelineModel(stages=[assembler, f.model]) for f in fitted}, model_dir)
     write_table(spark.createDataFrame(list(enumerate(VOLUME_FEATURES)), "position int, feature string"),
                 f"{model_dir}/feature_order")
     write_table(spark.read.parquet(f"{training_dir}/station_frequencies"), f"{model_dir}/station_frequencies")
@@ -183,7 +183,7 @@ def run_train_lane_model(spark: SparkSession, training_dir: str, model_dir: str,
     assembler, fitted = forests.fit_forests(train, LANE_FEATURES, ["lane_of_travel"], FOREST_TREES, max_depth,
                                             LANE_SEED, feature_subset="all")
     scorer = forests.combined_scorer(assembler, [fitted[0].model])
-    scorer.write().overwrite().save(f"{model_dir}/{name}")
+    save_model(scorer, f"{model_dir}/{name}")
     m = forests.regression_metrics(forests.score(test, scorer), ["lane_of_travel"]).first()
     result = spark.createDataFrame([(name, n_train, n_test, m["mse"], m["r2"], fitted[0].train_seconds)],
                                    "model string, train_rows bigint, test_rows bigint, mse double, r2 double, "
@@ -235,8 +235,8 @@ def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_volume_scorer(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, DataFrame]:
     """(one pipeline applying all seven forests, station frequencies) from a model folder."""
-    models = [PipelineModel.load(f"{model_dir}/traffic_model_{t}") for t in TARGETS]
-    scorer = forests.combined_scorer(models[0].stages[0], [m.stages[-1] for m in models])
+    models = load_model_set(model_dir, TARGETS)
+    scorer = forests.combined_scorer(models[TARGETS[0]].stages[0], [models[t].stages[-1] for t in TARGETS])
     return scorer, spark.read.parquet(f"{model_dir}/station_frequencies")
 
 
