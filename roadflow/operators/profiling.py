@@ -62,23 +62,28 @@ def describe(df: DataFrame, cols: list[str], name: str = "bucket") -> DataFrame:
     return stats.select(entries).select("e.*")
 
 
-def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whisker: float = 1.5) -> DataFrame:
+def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whisker: float = 1.5,
+              max_groups: int = 10000) -> DataFrame:
     """Box-plot statistics of ``value`` per group.
 
     q1, median, q3 by linear interpolation; whiskers are the furthest values
     within ``whisker`` x IQR of the quartiles; outliers are the values outside
     the whiskers, which are exactly those outside the fences. Two passes: the
-    quartiles, then fences joined back by group (one row per group, broadcast
-    once its size is measured).
+    quartiles, then the fences applied to every value. The quartile table has
+    one row per group; up to ``max_groups`` of them it is gathered and
+    broadcast, so the values are never shuffled to meet it.
     """
     v = F.col(value)
     quart = long.groupBy(*group_cols).agg(
         F.count(v).alias("n"), F.percentile(v, QUARTILES).alias("__q"))
     quart = quart.select(*group_cols, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
                          F.col("__q")[2].alias("q3"))
-    fences = quart.select(*group_cols,
-                          (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("__lo"),
-                          (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("__hi"))
+    gathered = quart.limit(max_groups + 1).collect()
+    if len(gathered) <= max_groups:
+        quart = long.sparkSession.createDataFrame(gathered, quart.schema)
+        fences = F.broadcast(quart.select(*group_cols, *_fences(whisker)))
+    else:
+        fences = quart.select(*group_cols, *_fences(whisker))
     tails = (long.where(v.isNotNull()).join(fences, group_cols, "inner")
              .groupBy(*group_cols).agg(
                  F.min(F.when(v >= F.col("__lo"), v)).cast("double").alias("lower_whisker"),
@@ -89,6 +94,11 @@ def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whis
                       F.coalesce(F.col("outliers"), F.lit(0)).alias("outliers"))
 
 
+def _fences(whisker: float) -> list[Column]:
+    iqr = F.col("q3") - F.col("q1")
+    return [(F.col("q1") - whisker * iqr).alias("__lo"), (F.col("q3") + whisker * iqr).alias("__hi")]
+
+
 def approx_quartiles(long: DataFrame, group_cols: list[str], value: str = "value",
                      accuracy: int = 10000) -> DataFrame:
     """n and approximate quartiles per group; rank error at most n / ``accuracy``.

@@ -75,15 +75,14 @@ def classify_count_rows(raw: DataFrame, stats: cleaning.ZScoreStats) -> DataFram
     return rows.withColumns({name: F.when(F.col("reason") != KEPT, F.col(name)) for name in texts})
 
 
-def training_rows(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(training table, station frequencies) from the kept count rows."""
+def training_rows(kept: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The training table from the kept count rows and their station frequencies."""
     rows = counts.shorten_direction_names(kept)
-    freq = encoding.value_frequencies(rows, "station_id")
-    rows = encoding.frequency_encode(rows, ["station_id"], frequencies={"station_id": freq})
+    rows = encoding.frequency_encode(rows, ["station_id"], frequencies={"station_id": frequencies})
     rows = counts.fold_rare_road_classes(rows.withColumn("__class", F.col("functional_classification")), "__class")
     rows = encoding.one_hot(rows, "__class", counts.ROAD_CLASS_CATEGORIES, prefix="functional_classification")
     rows = encoding.one_hot(rows, "direction_of_travel_name", counts.DIRECTION_NAMES)
-    return rows.select(*TRAINING_COLUMNS), freq
+    return rows.select(*TRAINING_COLUMNS)
 
 
 def run_build_training_table(spark: SparkSession, counts_path: str, out_dir: str) -> None:
@@ -101,9 +100,12 @@ def run_build_training_table(spark: SparkSession, counts_path: str, out_dir: str
                 f"{out_dir}/bucket_stats")
     write_table(classify_count_rows(raw, stats), f"{out_dir}/count_rows", ["reason"])
     kept = spark.read.parquet(f"{out_dir}/count_rows").where(F.col("reason") == KEPT)
-    table, freq = training_rows(kept)
-    write_table(freq, f"{out_dir}/station_frequencies")
-    write_table(table, f"{out_dir}/training_table")
+    # The frequency table is written before it is joined back, so the planner
+    # sees its real size and broadcasts it when small instead of shuffling
+    # every kept row to meet it.
+    write_table(encoding.value_frequencies(kept, "station_id"), f"{out_dir}/station_frequencies")
+    freq = spark.read.parquet(f"{out_dir}/station_frequencies")
+    write_table(training_rows(kept, freq), f"{out_dir}/training_table")
 
 
 def read_training_table(spark: SparkSession, training_dir: str) -> DataFrame:

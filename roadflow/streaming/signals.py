@@ -60,7 +60,7 @@ def start_signal_control(observations: DataFrame, junctions: DataFrame, snapshot
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = read_latest_slot_before(spark, snapshot_path, batch_id)
-        snapshot = fold_changes(previous, changed).checkpoint()
+        snapshot = fold_changes(previous, changed)
         _write_slot(snapshot, snapshot_path, batch_id)
         summary = net.network_summary(net.junction_status(junctions, snapshot))
         _write_slot(summary, summary_path, batch_id)
