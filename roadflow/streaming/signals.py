@@ -71,11 +71,12 @@ def start_signal_control(observations: DataFrame, junctions: DataFrame, snapshot
 
 
 def read_latest_slot_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest stored slot written by an earlier batch than ``batch_id``."""
-    if not table_exists(spark, root):
+    """The snapshot written by the batch before ``batch_id``, from the slot that batch does not overwrite."""
+    other = f"{root}/slot={(batch_id - 1) % 2}"
+    if batch_id == 0 or not table_exists(spark, other):
         return None
-    stored = spark.read.parquet(root).where(F.col("batch_id") < batch_id)
+    stored = spark.read.parquet(other).where(F.col("batch_id") < batch_id)
     newest = stored.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
-    return stored.where(F.col("batch_id") == newest).drop("batch_id", "slot")
+    return stored.where(F.col("batch_id") == newest).drop("batch_id")
