@@ -18,7 +18,7 @@ from roadflow.functions.buckets import bucket_for_hour
 from roadflow.functions.calendar import date_key, iso_weekday
 from roadflow.operators import aggregates, cleaning, encoding, profiling
 from roadflow.schema import BUCKETS, FEATURES, HOURLY_COLUMNS, TRAFFIC_COUNTS
-from roadflow.sources.tables import read_table
+from roadflow.sources.tables import read_table, table_path
 
 # The two combined-direction names of the count file and their short forms.
 COMBINED_DIRECTION_NAMES = {
@@ -55,15 +55,16 @@ class CleanCounts:
     stats: cleaning.ZScoreStats
 
 
-def clean_counts(raw: DataFrame) -> CleanCounts:
+def clean_counts(raw: DataFrame, stats: cleaning.ZScoreStats | None = None) -> CleanCounts:
     """Parsed, bucketed, outlier-free, complete count rows with short direction names.
 
     Adds ``parsed_date``, the six buckets and ``total_traffic``; drops the
     hourly columns. The outlier statistics are fitted on every row with a
-    valid date and parsable counts, repeats counting each time.
+    valid date and parsable counts, repeats counting each time, unless
+    fitted ``stats`` are given.
     """
     rows = cleaning.complete_bucket_rows(raw, require_date=True)
-    stats = cleaning.fit_zscore(rows)
+    stats = stats or cleaning.fit_zscore(rows)
     kept = cleaning.zscore_filter(rows, stats)
     kept = cleaning.drop_null_rows(kept, ignore=["restrictions"])
     return CleanCounts(shorten_direction_names(kept), stats)
@@ -73,8 +74,30 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "traffic_counts")
 
 
+# Fitted outlier statistics per input, keyed by the input files' paths, sizes
+# and modification times, so reports over unchanged files fit them once and a
+# changed file is fitted again.
+_FITTED: dict[tuple, cleaning.ZScoreStats] = {}
+
+
+def _input_identity(spark: SparkSession, path: str) -> tuple:
+    files = (spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+             .orderBy("path").collect())
+    return tuple((r["path"], r["modificationTime"], r["length"]) for r in files)
+
+
+def fitted_stats(spark: SparkSession, tables_dir: str, require_date: bool) -> cleaning.ZScoreStats:
+    """Outlier statistics of the count rows of ``tables_dir`` (those with a valid date if asked)."""
+    path = table_path(tables_dir, "traffic_counts")
+    key = (require_date, _input_identity(spark, path))
+    if key not in _FITTED:
+        _FITTED[key] = cleaning.fit_zscore(cleaning.complete_bucket_rows(_counts(spark, tables_dir), require_date))
+    return _FITTED[key]
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_counts(_counts(spark, tables_dir)).rows
+    raw = _counts(spark, tables_dir)
+    return clean_counts(raw, fitted_stats(spark, tables_dir, require_date=True)).rows
 
 
 # ---------------------------------------------------------------- parsing
@@ -105,13 +128,13 @@ def bucket_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zscore_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bucket value more than three population standard deviations from its bucket mean."""
     rows = bucket_rows(spark, tables_dir)
-    return cleaning.zscore_flags(rows, cleaning.fit_zscore(rows), ID_COLUMNS)
+    return cleaning.zscore_flags(rows, fitted_stats(spark, tables_dir, require_date=False), ID_COLUMNS)
 
 
 def zscore_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bucket rows whose six values all lie within three standard deviations of their means."""
     rows = bucket_rows(spark, tables_dir)
-    return cleaning.zscore_filter(rows, cleaning.fit_zscore(rows))
+    return cleaning.zscore_filter(rows, fitted_stats(spark, tables_dir, require_date=False))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,11 +252,21 @@ def describe_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bucket_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Box-plot statistics of each bucket before and after the outlier filter."""
-    before = bucket_rows(spark, tables_dir)
-    after = cleaning.zscore_filter(before, cleaning.fit_zscore(before))
-    long = (profiling.melt(before.withColumn("stage", F.lit("before")), ["stage"], BUCKETS, "bucket")
-            .unionByName(profiling.melt(after.withColumn("stage", F.lit("after")), ["stage"], BUCKETS, "bucket")))
+    """Box-plot statistics of each bucket before and after the outlier filter.
+
+    Each parsed row yields its six values tagged 'before', and again tagged
+    'after' when it passes the filter, so the file is parsed once per pass.
+    """
+    rows = bucket_rows(spark, tables_dir)
+    stats = fitted_stats(spark, tables_dir, require_date=False)
+    kept = F.lit(True)
+    for b in BUCKETS:
+        kept = kept & (cleaning.zscore(b, stats) < 3.0)
+    cells = [F.struct(F.lit("before").alias("stage"), F.lit(b).alias("bucket"), F.col(f"`{b}`").alias("value"))
+             for b in BUCKETS]
+    cells += [F.when(kept, F.struct(F.lit("after").alias("stage"), F.lit(b).alias("bucket"),
+                                    F.col(f"`{b}`").alias("value"))) for b in BUCKETS]
+    long = rows.select(F.explode(F.array(*cells)).alias("c")).where(F.col("c").isNotNull()).select("c.*")
     return profiling.box_stats(long, ["stage", "bucket"])
 
 

@@ -134,8 +134,7 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the count file per outcome of cleaning: kept, or the first reason for rejecting them."""
     raw = read_table(spark, tables_dir, "traffic_counts")
-    stats = cleaning.fit_zscore(cleaning.complete_bucket_rows(raw, require_date=True))
-    return classify_count_rows(raw, stats).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return classify_count_rows(raw, counts.fitted_stats(spark, tables_dir, require_date=True)).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
