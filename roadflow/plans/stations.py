@@ -74,8 +74,10 @@ ONE_HOT_COLUMNS = ["calibration_of_weighing_system", "algorithm_of_vehicle_class
                    "direction_of_travel_name", "lane_of_travel_name", "functional_classification",
                    "method_of_traffic_volume_counting_name"]
 
-# Text columns dropped once encoded, besides the one-hot sources.
+# Text columns dropped once encoded, besides the one-hot sources. The counting
+# method code goes too: its name is one-hot encoded.
 DROPPED_AFTER_ENCODING = [
+    "method_of_traffic_volume_counting",
     "calibration_of_weighing_system_name", "algorithm_of_vehicle_classification_name",
     "functional_classification_name", "year_of_data", "station_location", "method_of_truck_weighing_name",
     "record_type", "sample_type_for_traffic_volume", "sample_type_for_truck_weight",
