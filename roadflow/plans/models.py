@@ -8,6 +8,7 @@ session's shared work folder, and read the results back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -234,11 +235,21 @@ def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
+# Loaded scorers per model folder, keyed by the files of its metrics table,
+# which training writes last: a retrained folder is loaded again.
+_LOADED: dict[tuple, tuple[PipelineModel, DataFrame]] = {}
+
+
 def load_volume_scorer(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, DataFrame]:
     """(one pipeline applying all seven forests, station frequencies) from a model folder."""
-    models = load_model_set(model_dir, TARGETS)
-    scorer = forests.combined_scorer(models[TARGETS[0]].stages[0], [models[t].stages[-1] for t in TARGETS])
-    return scorer, spark.read.parquet(f"{model_dir}/station_frequencies")
+    listing = (spark.read.format("binaryFile").load(f"{model_dir}/volume_metrics")
+               .select("path", "modificationTime").collect())
+    key = (model_dir, tuple(sorted((r[0], r[1]) for r in listing)))
+    if key not in _LOADED:
+        models = load_model_set(model_dir, TARGETS)
+        scorer = forests.combined_scorer(models[TARGETS[0]].stages[0], [models[t].stages[-1] for t in TARGETS])
+        _LOADED[key] = (scorer, spark.read.parquet(f"{model_dir}/station_frequencies"))
+    return _LOADED[key]
 
 
 def score_readings(df: DataFrame, scorer: PipelineModel, frequencies: DataFrame) -> DataFrame:
@@ -329,15 +340,22 @@ def merge_into_warehouse(spark: SparkSession, rows: DataFrame, warehouse_path: s
 
     The warehouse is partitioned by the UTC date of ``created_at``; copies of
     a record share it, so only the partitions of the incoming dates are read
-    for the anti-join.
+    for the anti-join. The incoming rows are kept (memory, then disk) while
+    their dates are gathered and they are written.
     """
     rows = rows.dropDuplicates(RECORD_KEY).withColumn("created_date", F.to_date("created_at"))
-    if table_exists(spark, warehouse_path):
-        dates = [r[0] for r in rows.select("created_date").distinct().collect()]
-        stored = (spark.read.parquet(warehouse_path).where(F.col("created_date").isin(dates))
-                  .select(*RECORD_KEY, "created_date"))
-        rows = rows.join(stored, RECORD_KEY + ["created_date"], "left_anti")
-    rows.write.mode("append").partitionBy("created_date").parquet(warehouse_path)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if table_exists(spark, warehouse_path):
+            dates = [r[0] for r in rows.select("created_date").distinct().collect()]
+            stored = (spark.read.parquet(warehouse_path).where(F.col("created_date").isin(dates))
+                      .select(*RECORD_KEY, "created_date"))
+            new = rows.join(stored, RECORD_KEY + ["created_date"], "left_anti")
+        else:
+            new = rows
+        new.write.mode("append").partitionBy("created_date").parquet(warehouse_path)
+    finally:
+        rows.unpersist()
 
 
 def read_warehouse(spark: SparkSession, warehouse_path: str) -> DataFrame:
@@ -351,9 +369,13 @@ def run_merge_readings(spark: SparkSession, records_path: str, model_dir: str, w
     records = spark.read.schema(BUS_RECORDS).parquet(records_path)
     records = distinct_records(records.where(F.col("topic") == JSON_TOPIC))
     scorer, freq = load_volume_scorer(spark, model_dir)
-    rows, rejects = warehouse_rows(records, scorer, freq)
-    rejects.write.mode("append").parquet(quarantine_path)
-    merge_into_warehouse(spark, rows, warehouse_path)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejects = warehouse_rows(records, scorer, freq)
+        rejects.write.mode("overwrite").parquet(quarantine_path)
+        merge_into_warehouse(spark, rows, warehouse_path)
+    finally:
+        records.unpersist()
 
 
 def merge_readings_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
