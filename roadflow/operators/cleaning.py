@@ -194,3 +194,18 @@ def drop_columns_not_kept(df: DataFrame, decisions: DataFrame) -> DataFrame:
     """Drop the columns whose ``kept`` flag is false in a column-decision table."""
     dropped = [r["column"] for r in decisions.where(~F.col("kept")).select("column").collect()]
     return df.drop(*dropped)
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns that hold no value in any row (one aggregation decides)."""
+    return drop_columns_not_kept(df, non_null_counts(df))
+
+
+def drop_sparse_columns(df: DataFrame, max_null: float = 0.6) -> DataFrame:
+    """Drop the columns whose null fraction exceeds ``max_null``."""
+    return drop_columns_not_kept(df, null_fractions(df, max_null))
+
+
+def drop_constant_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Drop the columns holding one value and no null, except those in ``keep``."""
+    return drop_columns_not_kept(df, constant_columns(df, keep))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.buckets import bucket_for_hour
-from roadflow.functions.calendar import date_key, iso_weekday
+from roadflow.functions.calendar import calendar_features as add_calendar
 from roadflow.operators import aggregates, cleaning, encoding, profiling
 from roadflow.schema import BUCKETS, FEATURES, HOURLY_COLUMNS, TRAFFIC_COUNTS
 from roadflow.sources.tables import read_table, table_path
@@ -142,9 +142,7 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = cleaning.parse_dates(_counts(spark, tables_dir).select("date"))
     per_day = dated.where(F.col("parsed_date").isNotNull()).groupBy(F.col("parsed_date").alias("date")).agg(
         F.count(F.lit(1)).alias("rows"))
-    d = F.col("date")
-    return per_day.select("date", F.dayofmonth(d).alias("day"), F.month(d).alias("month"),
-                          iso_weekday(d).alias("weekday"), date_key(d).alias("date_key"), "rows")
+    return add_calendar(per_day, "date").select("date", "day", "month", "weekday", "date_key", "rows")
 
 
 # ---------------------------------------------------------------- column checks

@@ -119,3 +119,19 @@ def test_odd_tables_run(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert counts.volume_by_direction(spark, odd).count() > 0
     assert counts.describe_buckets(spark, odd).count() == 6
+
+
+def test_calendar_weekday_monday_is_one(spark):
+    import datetime as dt
+    from roadflow.functions.calendar import calendar_features as add_calendar
+    df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 7),)], "d date")
+    rows = add_calendar(df, "d").collect()
+    assert [(r["weekday"], r["date_key"]) for r in rows] == [(1, 20240101), (7, 20240107)]
+
+
+def test_column_droppers(spark):
+    df = spark.createDataFrame([(1, None, 5, None), (2, None, 5, 1), (3, None, 5, None)],
+                               "a int, empty string, constant int, sparse int")
+    assert cleaning.drop_empty_columns(df).columns == ["a", "constant", "sparse"]
+    assert cleaning.drop_constant_columns(df, keep=["a"]).columns == ["a", "empty", "sparse"]
+    assert cleaning.drop_sparse_columns(df, 0.6).columns == ["a", "constant"]
