@@ -78,12 +78,13 @@ def frequency_encode(df: DataFrame, cols: list[str], suffix: str = "_freq",
     """Add ``<col>_freq``: how many rows hold the row's value of ``col``; null stays null.
 
     Frequencies are counted with a map-side combined aggregation and joined
-    back on the value. The count table has one row per distinct value; the
-    adaptive planner broadcasts it when its measured size is small and
-    otherwise runs a sort-merge join whose skewed partitions it splits, so a
-    value held by a third of all rows does not land on one task.
-    ``frequencies`` supplies fitted tables (for scoring); ``missing`` fills
-    non-null values absent from them.
+    back on the value, so a value held by a third of all rows costs no more
+    than any other. The count table has one row per distinct value. Joined
+    in the same plan as its source, the planner cannot know it is small; for
+    large inputs pass ``frequencies`` read back from a written table (as the
+    training job does), which the planner then broadcasts by its file size
+    when small and otherwise joins with skewed partitions split.
+    ``missing`` fills non-null values absent from supplied frequencies.
     """
     out = df
     for c in cols:
