@@ -123,3 +123,15 @@ def test_hour_to_bucket_edges(spark):
     df = spark.createDataFrame([(h,) for h in (0, 4, 5, 24, 25, -1, None)], "h int")
     got = [r[0] for r in df.select(hour_to_bucket(F.col("h"))).collect()]
     assert got == ["1_to_4", "1_to_4", "5_to_8", "21_to_24", None, None, None]
+
+
+def test_reloaded_lane_model_predicts_the_same(spark, tables_dir):
+    models.train_lane_model(spark, tables_dir)
+    folder = models.input_root(spark, tables_dir, "models", "lane_forest")
+    table = models.build_training_table(spark, tables_dir)
+    first = PipelineModel.load(folder).transform(table).select("row_key", "predicted_lane_of_travel")
+    second = PipelineModel.load(folder).transform(table).select("row_key", "predicted_lane_of_travel")
+    assert first.exceptAll(second).count() == 0
+    lo, hi = first.agg(F.min("predicted_lane_of_travel"), F.max("predicted_lane_of_travel")).first()
+    lanes = table.agg(F.min("lane_of_travel"), F.max("lane_of_travel")).first()
+    assert lanes[0] <= lo and hi <= lanes[1]
