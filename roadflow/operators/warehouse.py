@@ -112,3 +112,20 @@ def accuracy(df: DataFrame, buckets: list[str] | None = None) -> DataFrame:
                  F.when(F.col(f"v{i}") != 0, 1 - F.col(f"mse{i}") / F.col(f"v{i}")).alias("r2"))
         for i, (t, _, _) in enumerate(pairs)])).alias("e")
     return stats.select(entries).select("e.*")
+
+
+def weekly_absolute_errors(df: DataFrame, buckets: list[str] | None = None) -> DataFrame:
+    """(week_start, bucket, mae, readings): mean |actual - predicted| per ISO week (Monday, UTC) and bucket.
+
+    Rows without a storage time or an actual are left out; one
+    aggregation over the melted (week, bucket, error) cells.
+    """
+    buckets = buckets or BUCKETS
+    week = F.to_date(F.date_trunc("week", F.col("created_at")))
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(b).alias("bucket"), F.abs(F.col(f"traffic_{b}") - F.col(f"predicted_{b}")).alias("e"))
+        for b in buckets])).alias("c")
+    long = df.where(F.col("created_at").isNotNull()).select(week.alias("week_start"), cells)
+    long = long.select("week_start", "c.bucket", "c.e").where(F.col("e").isNotNull())
+    return long.groupBy("week_start", "bucket").agg(F.avg("e").cast("double").alias("mae"),
+                                                     F.count(F.lit(1)).alias("readings"))

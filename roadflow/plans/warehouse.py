@@ -91,6 +91,11 @@ def evaluate_warehouse_predictions(spark: SparkSession, tables_dir: str) -> Data
     return wh.accuracy(_log(spark, tables_dir))
 
 
+def prediction_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mean absolute prediction error per bucket over the whole warehouse, to see a model go stale."""
+    return wh.weekly_absolute_errors(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _range_sql(start: str, end: str) -> str:
@@ -150,3 +155,9 @@ EVALUATE_WAREHOUSE_PREDICTIONS_SQL = "\nUNION ALL\n".join(
        CASE WHEN var_pop({_TOTAL_ACTUAL_SQL}) <> 0
             THEN 1 - avg(pow(({_TOTAL_ACTUAL_SQL}) - predicted_total_traffic, 2)) / var_pop({_TOTAL_ACTUAL_SQL}) END
        FROM prediction_log"""])
+
+PREDICTION_ERROR_TREND_SQL = "SELECT week_start, bucket, avg(e) AS mae, count(*) AS readings FROM (" + \
+    "\nUNION ALL\n".join(
+        f"SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, '{b}' AS bucket, "
+        f"abs(traffic_{b} - predicted_{b}) AS e FROM prediction_log WHERE created_at IS NOT NULL" for b in BUCKETS) + \
+    ") WHERE e IS NOT NULL GROUP BY week_start, bucket"

@@ -27,6 +27,7 @@ PAIRS = [
     (warehouse.melt_warehouse_buckets, warehouse.MELT_WAREHOUSE_BUCKETS_SQL),
     (warehouse.prediction_errors, warehouse.PREDICTION_ERRORS_SQL),
     (warehouse.evaluate_warehouse_predictions, warehouse.EVALUATE_WAREHOUSE_PREDICTIONS_SQL),
+    (warehouse.prediction_error_trend, warehouse.PREDICTION_ERROR_TREND_SQL),
     (network.edge_segments, network.EDGE_SEGMENTS_SQL),
     (network.junction_status, network.JUNCTION_STATUS_SQL),
     (network.network_summary, network.NETWORK_SUMMARY_SQL),
