@@ -235,8 +235,9 @@ def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-# Loaded scorers per model folder, keyed by the files of its metrics table,
-# which training writes last: a retrained folder is loaded again.
+# Loaded scorers per application and model folder, keyed by the files of the
+# folder's metrics table, which training writes last: a retrained folder is
+# loaded again.
 _LOADED: dict[tuple, tuple[PipelineModel, DataFrame]] = {}
 
 
@@ -244,7 +245,7 @@ def load_volume_scorer(spark: SparkSession, model_dir: str) -> tuple[PipelineMod
     """(one pipeline applying all seven forests, station frequencies) from a model folder."""
     listing = (spark.read.format("binaryFile").load(f"{model_dir}/volume_metrics")
                .select("path", "modificationTime").collect())
-    key = (model_dir, tuple(sorted((r[0], r[1]) for r in listing)))
+    key = (spark.sparkContext.applicationId, model_dir, tuple(sorted((r[0], r[1]) for r in listing)))
     if key not in _LOADED:
         models = load_model_set(model_dir, TARGETS)
         scorer = forests.combined_scorer(models[TARGETS[0]].stages[0], [models[t].stages[-1] for t in TARGETS])
