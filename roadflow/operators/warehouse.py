@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.calendar import utc_date, week_start
 from roadflow.schema import BUCKETS
 
 
@@ -121,7 +122,7 @@ def weekly_absolute_errors(df: DataFrame, buckets: list[str] | None = None) -> D
     aggregation over the melted (week, bucket, error) cells.
     """
     buckets = buckets or BUCKETS
-    week = F.to_date(F.date_trunc("week", F.col("created_at")))
+    week = week_start(utc_date(F.col("created_at")))
     cells = F.explode(F.array(*[
         F.struct(F.lit(b).alias("bucket"), F.abs(F.col(f"traffic_{b}") - F.col(f"predicted_{b}")).alias("e"))
         for b in buckets])).alias("c")

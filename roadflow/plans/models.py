@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.functions.buckets import hour_to_bucket as bucket_of_hour
+from roadflow.functions.calendar import utc_date
 from roadflow.operators import cleaning, encoding, forests, profiling
 from roadflow.plans import counts
 from roadflow.plans.messages import JSON_TOPIC, RECORD_KEY, decode_json_records, distinct_records, ok_readings
@@ -348,7 +349,7 @@ def merge_into_warehouse(spark: SparkSession, rows: DataFrame, warehouse_path: s
     dates alone bound the read). The incoming rows are kept (memory, then
     disk) while their ranges are gathered and they are written.
     """
-    rows = rows.dropDuplicates(RECORD_KEY).withColumn("created_date", F.to_date("created_at"))
+    rows = rows.dropDuplicates(RECORD_KEY).withColumn("created_date", utc_date(F.col("created_at")))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new = rows

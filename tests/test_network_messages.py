@@ -111,3 +111,15 @@ def test_history_preview_takes_the_first_sort_keys(spark, tables_dir):
     want = rows.orderBy("day_of_data", "day_of_week", "station_id").limit(5) \
         .select("day_of_data", "day_of_week", "station_id").collect()
     assert got == want
+
+
+def test_utc_dates_ignore_the_session_time_zone(spark):
+    from roadflow.functions.calendar import utc_date, week_start
+    df = spark.createDataFrame([("2024-06-02T23:30:00Z",)], "t string").select(F.col("t").cast("timestamp").alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row = df.select(utc_date(F.col("ts")).alias("d"), week_start(utc_date(F.col("ts"))).alias("w")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["d"], row["w"]) == (dt.date(2024, 6, 2), dt.date(2024, 5, 27))
