@@ -48,3 +48,28 @@ def test_query_matches_reference_sql(spark, duck, tables_dir, query, sql):
 def test_count_file_rejects_matches_reference_sql(spark, duck, tables_dir):
     from roadflow.plans import models
     assert_same_rows(models.count_file_rejects(spark, tables_dir), duck, models.COUNT_FILE_REJECTS_SQL)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    from tests.conftest import duck_views
+    con = duck_views(odd_dir)
+    yield con
+    con.close()
+
+
+def _all_pairs():
+    from roadflow.plans import models
+    from tests.test_counts import ORACLE_PAIRS
+    return ORACLE_PAIRS + PAIRS + [(models.count_file_rejects, models.COUNT_FILE_REJECTS_SQL)]
+
+
+@pytest.mark.parametrize("query,sql", _all_pairs(), ids=[f"odd.{q.__name__}" for q, _ in _all_pairs()])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
+    assert_same_rows(query(spark, odd_dir), odd_duck, sql)
