@@ -1,17 +1,16 @@
 """Column and distribution profiles.
 
 Each profile is an aggregation with map-side partial combining. Only bounded
-statistics (a few scalars per column or bin) reach the driver; row data never
-does. Exact quantiles use Spark's ``percentile``, whose buffer holds one count
-per distinct value, so memory follows the number of distinct values rather
-than rows; :func:`approx_quartiles` bounds it for any input.
+statistics (a few scalars per column, group or bin) reach the driver; row data
+never does. Exact quantiles rank only the values inside approximate brackets,
+so no task holds a whole group; :func:`approx_quartiles` is cheaper still.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -29,6 +28,86 @@ def melt(df: DataFrame, id_cols: list[str], value_cols: list[str], var_name: str
     return df.select(*id_cols, cells).select(*id_cols, f"__cell.{var_name}", f"__cell.{value_name}")
 
 
+def exact_quantiles(long: DataFrame, group_cols: list[str], value: str = "value",
+                    probs: list[float] | None = None, accuracy: int = 10000, max_groups: int = 10000) -> DataFrame:
+    """Exact quantiles per group by linear interpolation at 0-based rank p * (n - 1).
+
+    Returns one row per group: the group columns, n and ``q0``, ``q1``, ...
+    No task holds a whole group: each quantile is first bracketed by two
+    approximate quantiles (rank error at most n / ``accuracy`` each side);
+    one aggregation then counts the values below each bracket and the
+    distinct values inside it, and only those are ranked, with a window per
+    group and quantile. The result has one row per group (at most
+    ``max_groups``) and is returned as a small local table. Should a bracket
+    ever miss its ranks, the groups are computed with Spark's exact
+    ``percentile`` instead.
+    """
+    spark = long.sparkSession
+    probs = probs or QUARTILES
+    keys = group_cols or ["__all"]
+    v = F.col(value).cast("double")
+    data = long.where(F.col(value).isNotNull()).select(
+        *[F.col(c) for c in group_cols], *([] if group_cols else [F.lit(0).alias("__all")]), v.alias("__v"))
+    margin = 3.0 / accuracy
+    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    summary = (data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
+                                       F.percentile_approx("__v", edges, accuracy).alias("__b"))
+               .limit(max_groups + 1).collect())
+    if len(summary) > max_groups:
+        raise ValueError(f"more than {max_groups} groups for exact quantiles")
+    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name in keys]
+                           + ["n bigint"] + [f"q{k} double" for k in range(len(probs))])
+    if not summary:
+        return spark.createDataFrame([], out_schema).drop(*([] if group_cols else ["__all"]))
+    k_count = len(probs)
+    brackets = []
+    for row in summary:
+        n = row["__n"]
+        for k, p in enumerate(probs):
+            t = p * (n - 1)
+            brackets.append((*[row[c] for c in keys], k, float(row["__b"][k]), float(row["__b"][k_count + k]),
+                             int(math.floor(t)), int(math.ceil(t)), float(t)))
+    key_fields = [f for f in data.schema.fields if f.name in keys]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
+                       + ["__k int", "__lo double", "__hi double", "__rlo bigint", "__rhi bigint", "__t double"])
+    bounds = F.broadcast(spark.createDataFrame(brackets, schema))
+    joined = data.join(bounds, keys)
+    inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
+    side = F.when(F.col("__v") < F.col("__lo"), F.lit(0)).when(inside, F.lit(1)).otherwise(F.lit(2))
+    cells = joined.groupBy(*keys, "__k", side.alias("__side"), F.when(inside, F.col("__v")).alias("__x")).agg(
+        F.count(F.lit(1)).alias("__c"))
+    below = cells.where(F.col("__side") == 0).groupBy(*keys, "__k").agg(F.sum("__c").alias("__below"))
+    w = Window.partitionBy(*keys, "__k").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (cells.where(F.col("__side") == 1).join(bounds, keys + ["__k"]).join(below, keys + ["__k"], "left")
+              .withColumn("__cum", F.coalesce(F.col("__below"), F.lit(0)) + F.sum("__c").over(w)))
+    picks = ranked.groupBy(*keys, "__k", "__rlo", "__rhi", "__t").agg(
+        F.min(F.when(F.col("__cum") > F.col("__rlo"), F.col("__x"))).alias("__vlo"),
+        F.min(F.when(F.col("__cum") > F.col("__rhi"), F.col("__x"))).alias("__vhi"),
+        F.max(F.coalesce(F.col("__below"), F.lit(0))).alias("__below")).collect()
+    found = {}
+    for r in picks:
+        if r["__vlo"] is None or r["__vhi"] is None or r["__below"] > r["__rlo"]:
+            return _percentile_fallback(long, group_cols, value, probs)
+        lo_r, hi_r, t = r["__rlo"], r["__rhi"], r["__t"]
+        q = r["__vlo"] if hi_r == lo_r else (hi_r - t) * r["__vlo"] + (t - lo_r) * r["__vhi"]
+        found[(tuple(r[c] for c in keys), r["__k"])] = q
+    rows = []
+    for row in summary:
+        g = tuple(row[c] for c in keys)
+        if any((g, k) not in found for k in range(k_count)):
+            return _percentile_fallback(long, group_cols, value, probs)
+        rows.append((*g, row["__n"], *[found[(g, k)] for k in range(k_count)]))
+    out = spark.createDataFrame(rows, out_schema)
+    return out if group_cols else out.drop("__all")
+
+
+def _percentile_fallback(long: DataFrame, group_cols: list[str], value: str, probs: list[float]) -> DataFrame:
+    v = F.col(value).cast("double")
+    q = long.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile(v, probs).alias("__q"))
+    return q.select(*group_cols, "n", *[F.col("__q")[k].alias(f"q{k}") for k in range(len(probs))])
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """(column, position, type, rows): names and types in table order, with the row count."""
     fields = df.schema.fields
@@ -42,24 +121,26 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: list[str], name: str = "bucket") -> DataFrame:
-    """Per column: n, mean, sample std, min, linear-interpolated quartiles, max, in one aggregation."""
+    """Per column: n, mean, sample std, min, linear-interpolated quartiles, max.
+
+    Moments and extremes come from one aggregation; quartiles from
+    :func:`exact_quantiles` over the melted columns.
+    """
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
-        aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).cast("double").alias(f"min{i}"), F.percentile(v, QUARTILES).alias(f"q{i}"),
-            F.max(v).cast("double").alias(f"max{i}"),
-        ]
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+                 F.min(v).cast("double").alias(f"min{i}"), F.max(v).cast("double").alias(f"max{i}")]
     stats = df.agg(*aggs)
     entries = F.explode(F.array(*[
         F.struct(F.lit(c).alias(name), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                 F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q3"),
-                 F.col(f"max{i}").alias("max"))
-        for i, c in enumerate(cols)
-    ])).alias("e")
-    return stats.select(entries).select("e.*")
+                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
+        for i, c in enumerate(cols)])).alias("e")
+    moments = stats.select(entries).select("e.*")
+    quart = exact_quantiles(melt(df, [], cols, name), [name], "value", QUARTILES).select(
+        name, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    return moments.join(F.broadcast(quart), name, "left").select(
+        name, "n", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whisker: float = 1.5,
@@ -68,22 +149,15 @@ def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whis
 
     q1, median, q3 by linear interpolation; whiskers are the furthest values
     within ``whisker`` x IQR of the quartiles; outliers are the values outside
-    the whiskers, which are exactly those outside the fences. Two passes: the
-    quartiles, then the fences applied to every value. The quartile table has
-    one row per group; up to ``max_groups`` of them it is gathered and
-    broadcast, so the values are never shuffled to meet it.
+    the whiskers, which are exactly those outside the fences. The quartiles
+    come from :func:`exact_quantiles` as a small table (one row per group, at
+    most ``max_groups``) that is broadcast, so the values are never shuffled
+    to meet it.
     """
     v = F.col(value)
-    quart = long.groupBy(*group_cols).agg(
-        F.count(v).alias("n"), F.percentile(v, QUARTILES).alias("__q"))
-    quart = quart.select(*group_cols, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                         F.col("__q")[2].alias("q3"))
-    gathered = quart.limit(max_groups + 1).collect()
-    if len(gathered) <= max_groups:
-        quart = long.sparkSession.createDataFrame(gathered, quart.schema)
-        fences = F.broadcast(quart.select(*group_cols, *_fences(whisker)))
-    else:
-        fences = quart.select(*group_cols, *_fences(whisker))
+    q = exact_quantiles(long, group_cols, value, QUARTILES, max_groups=max_groups)
+    quart = q.select(*group_cols, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    fences = F.broadcast(quart.select(*group_cols, *_fences(whisker)))
     tails = (long.where(v.isNotNull()).join(fences, group_cols, "inner")
              .groupBy(*group_cols).agg(
                  F.min(F.when(v >= F.col("__lo"), v)).cast("double").alias("lower_whisker"),
@@ -132,12 +206,12 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     """
     spark = df.sparkSession
     v = F.col(col).cast("double")
-    s = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
-               F.percentile(v, [0.25, 0.75]).alias("q")).first()
+    s = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     n, lo, hi = s["n"], s["lo"], s["hi"]
     if not n:
         return spark.createDataFrame([], "bin int, lower double, upper double, count bigint, density double")
-    bins = freedman_diaconis_bins(n, s["q"][0], s["q"][1], lo, hi, max_bins)
+    q = exact_quantiles(df.select(v.alias("value")), [], "value", [0.25, 0.75]).first()
+    bins = freedman_diaconis_bins(n, q["q0"], q["q1"], lo, hi, max_bins)
     width = (hi - lo) / bins
     if hi == lo:
         index = F.lit(1)
