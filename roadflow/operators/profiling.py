@@ -29,10 +29,13 @@ def melt(df: DataFrame, id_cols: list[str], value_cols: list[str], var_name: str
 
 
 def exact_quantiles(long: DataFrame, group_cols: list[str], value: str = "value",
-                    probs: list[float] | None = None, accuracy: int = 10000, max_groups: int = 10000) -> DataFrame:
+                    probs: list[float] | None = None, accuracy: int = 10000, max_groups: int = 10000,
+                    extra: dict | None = None) -> DataFrame:
     """Exact quantiles per group by linear interpolation at 0-based rank p * (n - 1).
 
-    Returns one row per group: the group columns, n and ``q0``, ``q1``, ...
+    Returns one row per group: the group columns, n, ``q0``, ``q1``, ... and
+    the ``extra`` aggregates (name -> function of the value column), which
+    are computed in the same pass as the brackets.
     No task holds a whole group: each quantile is first bracketed by two
     approximate quantiles (rank error at most n / ``accuracy`` each side);
     one aggregation then counts the values below each bracket and the
@@ -50,13 +53,17 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], value: str = "value"
         *[F.col(c) for c in group_cols], *([] if group_cols else [F.lit(0).alias("__all")]), v.alias("__v"))
     margin = 3.0 / accuracy
     edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    summary = (data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
-                                       F.percentile_approx("__v", edges, accuracy).alias("__b"))
-               .limit(max_groups + 1).collect())
+    extra = extra or {}
+    summary_df = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
+                                         F.percentile_approx("__v", edges, accuracy).alias("__b"),
+                                         *[f(F.col("__v")).alias(name) for name, f in extra.items()])
+    extra_types = {f.name: f.dataType.simpleString() for f in summary_df.schema.fields if f.name in extra}
+    summary = summary_df.limit(max_groups + 1).collect()
     if len(summary) > max_groups:
         raise ValueError(f"more than {max_groups} groups for exact quantiles")
     out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name in keys]
-                           + ["n bigint"] + [f"q{k} double" for k in range(len(probs))])
+                           + ["n bigint"] + [f"q{k} double" for k in range(len(probs))]
+                           + [f"`{name}` {extra_types[name]}" for name in extra])
     if not summary:
         return spark.createDataFrame([], out_schema).drop(*([] if group_cols else ["__all"]))
     k_count = len(probs)
@@ -87,7 +94,7 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], value: str = "value"
     found = {}
     for r in picks:
         if r["__vlo"] is None or r["__vhi"] is None or r["__below"] > r["__rlo"]:
-            return _percentile_fallback(long, group_cols, value, probs)
+            return _percentile_fallback(long, group_cols, value, probs, extra)
         lo_r, hi_r, t = r["__rlo"], r["__rhi"], r["__t"]
         q = r["__vlo"] if hi_r == lo_r else (hi_r - t) * r["__vlo"] + (t - lo_r) * r["__vhi"]
         found[(tuple(r[c] for c in keys), r["__k"])] = q
@@ -95,17 +102,19 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], value: str = "value"
     for row in summary:
         g = tuple(row[c] for c in keys)
         if any((g, k) not in found for k in range(k_count)):
-            return _percentile_fallback(long, group_cols, value, probs)
-        rows.append((*g, row["__n"], *[found[(g, k)] for k in range(k_count)]))
+            return _percentile_fallback(long, group_cols, value, probs, extra)
+        rows.append((*g, row["__n"], *[found[(g, k)] for k in range(k_count)], *[row[name] for name in extra]))
     out = spark.createDataFrame(rows, out_schema)
     return out if group_cols else out.drop("__all")
 
 
-def _percentile_fallback(long: DataFrame, group_cols: list[str], value: str, probs: list[float]) -> DataFrame:
+def _percentile_fallback(long: DataFrame, group_cols: list[str], value: str, probs: list[float],
+                         extra: dict | None = None) -> DataFrame:
     v = F.col(value).cast("double")
+    extra = extra or {}
     q = long.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(v, probs).alias("__q"))
-    return q.select(*group_cols, "n", *[F.col("__q")[k].alias(f"q{k}") for k in range(len(probs))])
+        F.count(F.lit(1)).alias("n"), F.percentile(v, probs).alias("__q"), *[f(v).alias(n) for n, f in extra.items()])
+    return q.select(*group_cols, "n", *[F.col("__q")[k].alias(f"q{k}") for k in range(len(probs))], *extra)
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -123,24 +132,17 @@ def table_profile(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, cols: list[str], name: str = "bucket") -> DataFrame:
     """Per column: n, mean, sample std, min, linear-interpolated quartiles, max.
 
-    Moments and extremes come from one aggregation; quartiles from
-    :func:`exact_quantiles` over the melted columns.
+    One :func:`exact_quantiles` over the melted columns, its bracket pass
+    also computing the moments and extremes; every column gets a row.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).cast("double").alias(f"min{i}"), F.max(v).cast("double").alias(f"max{i}")]
-    stats = df.agg(*aggs)
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
-        for i, c in enumerate(cols)])).alias("e")
-    moments = stats.select(entries).select("e.*")
-    quart = exact_quantiles(melt(df, [], cols, name), [name], "value", QUARTILES).select(
-        name, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    return moments.join(F.broadcast(quart), name, "left").select(
-        name, "n", "mean", "std", "min", "q1", "median", "q3", "max")
+    spark = df.sparkSession
+    stats = exact_quantiles(melt(df, [], cols, name), [name], "value", QUARTILES, extra={
+        "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max})
+    names = spark.createDataFrame([(c,) for c in cols], f"`{name}` string")
+    out = names.join(F.broadcast(stats), name, "left")
+    return out.select(name, F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std",
+                      F.col("min").cast("double").alias("min"), F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                      F.col("q2").alias("q3"), F.col("max").cast("double").alias("max"))
 
 
 def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whisker: float = 1.5,
@@ -206,11 +208,11 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     """
     spark = df.sparkSession
     v = F.col(col).cast("double")
-    s = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    n, lo, hi = s["n"], s["lo"], s["hi"]
-    if not n:
+    q = exact_quantiles(df.select(v.alias("value")), [], "value", [0.25, 0.75],
+                        extra={"lo": F.min, "hi": F.max}).first()
+    if q is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, count bigint, density double")
-    q = exact_quantiles(df.select(v.alias("value")), [], "value", [0.25, 0.75]).first()
+    n, lo, hi = q["n"], q["lo"], q["hi"]
     bins = freedman_diaconis_bins(n, q["q0"], q["q1"], lo, hi, max_bins)
     width = (hi - lo) / bins
     if hi == lo:
