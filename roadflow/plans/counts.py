@@ -9,6 +9,7 @@ missing values, and shortens the two combined direction names.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from roadflow.functions.buckets import bucket_for_hour
 from roadflow.functions.calendar import calendar_features as add_calendar
 from roadflow.operators import aggregates, cleaning, encoding, profiling
 from roadflow.schema import BUCKETS, FEATURES, HOURLY_COLUMNS, TRAFFIC_COUNTS
+from roadflow.session import input_tag, work_path
+from roadflow.sources.storage import table_exists, write_table
 from roadflow.sources.tables import read_table, table_path
 
 # The two combined-direction names of the count file and their short forms.
@@ -95,9 +98,22 @@ def fitted_stats(spark: SparkSession, tables_dir: str, require_date: bool) -> cl
     return _FITTED[key]
 
 
+def _derived(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """A table derived from the count file, written once per set of input files and read back."""
+    identity = _input_identity(spark, table_path(tables_dir, "traffic_counts"))
+    version = hashlib.sha1(repr(identity).encode()).hexdigest()[:12]
+    path = work_path(spark, "roadflow", input_tag(tables_dir), "derived", f"{name}-{version}")
+    if not table_exists(spark, path):
+        write_table(build(), path)
+    return spark.read.parquet(path)
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _counts(spark, tables_dir)
-    return clean_counts(raw, fitted_stats(spark, tables_dir, require_date=True)).rows
+    """The cleaned count rows, written once per input so reports read numbers instead of parsing text."""
+    def build() -> DataFrame:
+        raw = _counts(spark, tables_dir)
+        return clean_counts(raw, fitted_stats(spark, tables_dir, require_date=True)).rows
+    return _derived(spark, tables_dir, "clean_counts", build)
 
 
 # ---------------------------------------------------------------- parsing
@@ -115,9 +131,14 @@ def truncate_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bucket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose 24 counts all parse, as six bucket means and total_traffic (any date)."""
-    raw = _counts(spark, tables_dir).select(*ID_COLUMNS, *HOURLY_COLUMNS)
-    return cleaning.complete_bucket_rows(raw)
+    """Rows whose 24 counts all parse, as six bucket means and total_traffic (any date).
+
+    Written once per input, like the cleaned rows.
+    """
+    def build() -> DataFrame:
+        raw = _counts(spark, tables_dir).select(*ID_COLUMNS, *HOURLY_COLUMNS)
+        return cleaning.complete_bucket_rows(raw)
+    return _derived(spark, tables_dir, "bucket_rows", build)
 
 
 def bucket_means(spark: SparkSession, tables_dir: str) -> DataFrame:
