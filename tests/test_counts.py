@@ -135,3 +135,20 @@ def test_column_droppers(spark):
     assert cleaning.drop_empty_columns(df).columns == ["a", "constant", "sparse"]
     assert cleaning.drop_constant_columns(df, keep=["a"]).columns == ["a", "empty", "sparse"]
     assert cleaning.drop_sparse_columns(df, 0.6).columns == ["a", "constant"]
+
+
+def test_reports_follow_a_changed_count_file(spark, small_dir, tmp_path):
+    import os
+    import time
+
+    import pyarrow.parquet as pq
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    source = pq.read_table(os.path.join(small_dir, "traffic_counts.parquet"))
+    pq.write_table(source, folder / "traffic_counts.parquet")
+    first = counts.bucket_means(spark, str(folder)).count()
+    time.sleep(1.1)
+    pq.write_table(source.slice(0, source.num_rows // 2), folder / "traffic_counts.parquet")
+    second = counts.bucket_means(spark, str(folder)).count()
+    assert second < first
+    assert counts.volume_by_direction(spark, str(folder)).count() > 0
