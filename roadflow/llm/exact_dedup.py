@@ -73,7 +73,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
         .select(F.col(id_col).alias("id"), F.unhex(F.sha2(one_space(F.col(text_col)), 256)).alias("digest")),
         "digests",
     )
-    groups = digests.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stage(digests.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "digest-counts")
     index.append_new(groups)
     # Stored first, so that both sides of the last join are shuffled and a
     # digest with very many copies can be split over several tasks.
