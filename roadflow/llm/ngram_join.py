@@ -24,7 +24,7 @@ from roadflow.llm.common import NOT_SPACE, SpanHash, Texts, mixed, read_document
 from roadflow.llm.components import connected
 
 FIRST_FRAGMENT = 0.25  # share of the hash range; above the share of n-grams in which similar sets may differ
-HUB_ROUNDS = 3  # comparisons with hubs before all that is left is compared; more rounds leave less
+HUB_ROUNDS = 2  # comparisons with hubs before all that is left is compared; more rounds leave less
 COMMON = 50  # n-grams of more documents come last in the order, whatever their fragment
 
 
@@ -145,16 +145,21 @@ def similar_components(
     take = F.when(F.col("full"), F.col("prefix") - own).otherwise(
         F.col("rare") - own + F.greatest(F.lit(0), F.col("prefix") - F.col("rare") - own_more)).cast("int")
     ordered = more.select("id", "n", take.alias("take"), F.array_sort(F.concat("shared", "more")).alias("shared")).where("take > 0")
-    postings = stage(ordered.select("id", "n", F.explode(F.slice("shared", 1, F.col("take"))).alias("p")).select("id", "n", "p.gram"), "postings")
+    postings = stage(ordered.select("id", "n", "take", F.explode(F.slice("shared", 1, F.col("take"))).alias("p")).select("id", "n", "take", "p.gram"), "postings")
 
     verifier = Verifier(docs, first.select("id", "n", "inside", F.col("shared.gram").alias("grams")), words, percent)
-    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    # All but the prefix of one of the sets may be shared; the rest of the overlap has to come from shared postings.
+    rest = lambda n: F.ceil(F.col(n) * percent / 100 - F.lit(1e-9)) - 1
+    in_prefix = F.greatest(F.lit(1), needed(F.col("n"), F.col("m"), percent) - F.greatest(rest("n"), rest("m")))
+    alike = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.least("take", "other_take") >= in_prefix)
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
     placed, tried, links = postings.withColumn("root", F.col("id")), None, None
     for salt in range(HUB_ROUNDS + 1):
-        other = [F.col("id").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root")]
+        other = [F.col("id").alias("other"), F.col("n").alias("m"), F.col("take").alias("other_take"), F.col("root").alias("other_root")]
         if salt < HUB_ROUNDS:
-            hub = F.min(F.struct(F.xxhash64("gram", "id", F.lit(salt)).alias("key"), *other)).alias("hub")
+            # The first hubs are the documents with the most shared n-grams: the middle of their group.
+            key = F.struct((-F.col("take") if salt == 0 else F.xxhash64("gram", "id", F.lit(salt))).alias("k"), F.xxhash64("id").alias("h"))
+            hub = F.min(F.struct(key.alias("key"), *other)).alias("hub")
             near = placed.join(placed.groupBy("gram").agg(hub).select("gram", "hub.*"), "gram")
         else:
             # Of each n-gram's documents, those outside its largest component meet all that are not in their own.
@@ -164,7 +169,11 @@ def similar_components(
             )
             outside = placed.join(largest.select("gram", F.col("top.root").alias("main")), "gram").where("root <> main")
             near = outside.join(placed.select("gram", *other), "gram")
-        pairs = near.where((F.col("root") != F.col("other_root")) & alike).select(*pair).distinct()
+        pairs = near.where((F.col("root") != F.col("other_root")) & alike).select(*pair, in_prefix.alias("least"), "gram")
+        if salt < HUB_ROUNDS:
+            pairs = pairs.select("a", "b").distinct()
+        else:
+            pairs = pairs.distinct().groupBy("a", "b").agg(F.count("*").alias("k"), F.max("least").alias("least")).where("k >= least").select("a", "b")
         pairs = stage(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
         tried = tried.union(pairs) if tried else pairs
         found = stage(verifier.links(pairs), "links")
