@@ -176,6 +176,11 @@ class Sampler:
         return Search(self.lattices, self.lattices.bases_of(texts, starts), texts.row_of(starts), keys, k).run()
 
 
+def log_inclusion(above: float) -> float:
+    """Log of the chance that Gumbel noise lifts a path over a bound that lies ``-above`` higher."""
+    return above if above < -30 else float(np.log(-np.expm1(-np.exp(min(above, 700.0)))))
+
+
 UNLIKELY = -45.0
 
 
@@ -184,7 +189,7 @@ class Segmentation(NamedTuple):
     sample: int
     pieces: np.ndarray  # piece ids; a character c that takes several byte pieces is -c - 1
     log_prob: float
-    inclusion: float
+    log_inclusion: float
 
 
 class Search:
@@ -302,7 +307,7 @@ class Search:
             live = np.array(list(heads))
             at, span = np.concatenate(at).astype(np.int64), np.concatenate(span).astype(np.int64)
         # A path is in a sample of this size if its value passes the best one left out.
-        return [Segmentation(r, nth, pieces, p, float(-np.expm1(-np.exp(min(p - top[r], 700.0))))) for r, nth, pieces, p in found]
+        return [Segmentation(r, nth, pieces, p, log_inclusion(p - top[r])) for r, nth, pieces, p in found]
 
 
 def sample_segmentations(
@@ -312,8 +317,9 @@ def sample_segmentations(
 
     Returns id, ``sample`` (from 0, by falling perturbed value), ``pieces``
     (ids that decode to the text), ``log_prob`` of the segmentation among all
-    of its text, and ``inclusion``, the chance of being in such a sample given
-    the best value left out; estimates over the samples divide by it. The draw
+    of its text, and ``log_inclusion``, the log of the chance of being in such a
+    sample given the best value left out; estimates over the samples divide by
+    that chance. The draw
     depends on ``seed`` and the id alone: rows with the same id and text get
     the same rows, null ids share one draw. A text with fewer segmentations
     gives all of them, a null or empty text none.
@@ -332,12 +338,12 @@ def sample_segmentations(
                     pa.array([x.sample for x in found], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *pieces]), pa.int32())),
                     pa.array([x.log_prob for x in found], pa.float64()),
-                    pa.array([x.inclusion for x in found], pa.float64()),
-                ], [id_col, "sample", "pieces", "log_prob", "inclusion"])
+                    pa.array([x.log_inclusion for x in found], pa.float64()),
+                ], [id_col, "sample", "pieces", "log_prob", "log_inclusion"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), id_col).alias("key")).mapInArrow(
-        encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, inclusion double")
+        encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
