@@ -46,7 +46,7 @@ class Lattices:
     is the probability of taking one of them up to and including e.
     """
 
-    most_spans = 400_000
+    most_spans = 200_000
 
     def __init__(self, sampler: Sampler):
         self.sampler = sampler
@@ -329,7 +329,7 @@ def sample_segmentations(
         sampler = once(Sampler, model)
         for batch in batches:
             keys = batch.column(2).to_numpy().view(np.uint64)
-            for texts in texts_of(marked(batch.column(1))):
+            for texts in texts_of(marked(batch.column(1)), 2_000_000):
                 found = sampler.sample(texts, keys[texts.first:texts.first + len(texts)], samples)
                 pieces = [sampler.with_bytes(x.pieces) for x in found]
                 sizes = np.cumsum([0] + [len(x) for x in pieces])
@@ -361,7 +361,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces",
         for batch in batches:
             columns = batch.columns
             columns[at] = pa.array(
-                [None if ids is None else sampler.text(ids) for ids in columns[at].to_pylist()], pa.string())
+                (sampler.text(ids.values.to_pylist()) if ids.is_valid else None for ids in columns[at]), pa.string())
             yield pa.RecordBatch.from_arrays(columns, [text_col if i == at else n for i, n in enumerate(batch.schema.names)])
 
     return encoded.mapInArrow(decode, ", ".join(fields))
