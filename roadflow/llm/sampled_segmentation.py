@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.common import Texts, mixed, read_documents, texts_of
-from roadflow.llm.pieces import Pieces, code_points, marked, once, read_model
+from roadflow.llm.pieces import MARK, Pieces, code_points, marked, once, read_model
 
 
 def uniform(*keys: np.ndarray | int) -> np.ndarray:
@@ -46,7 +46,7 @@ class Lattices:
     is the probability of taking one of them up to and including e.
     """
 
-    most_spans = 200_000
+    most_spans = 120_000
 
     def __init__(self, sampler: Sampler):
         self.sampler = sampler
@@ -125,6 +125,22 @@ class Lattices:
         return edge
 
 
+class Decoder:
+    """The bytes that each piece stands for."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.raw = [sp.id_to_piece(i).replace(MARK, " ").encode() for i in range(sp.get_piece_size())]
+        for b in range(256):
+            self.raw[sp.piece_to_id(f"<0x{b:02X}>")] = bytes([b])
+
+    def text(self, ids: list[int]) -> str:
+        """The text that piece ids stand for, without the space that stands before every text."""
+        return b"".join([self.raw[i] for i in ids])[1:].decode("utf-8", "replace")
+
+
 class Sampler:
     """Samples segmentations of whole texts; pieces are as likely as Zipf's law makes their rank."""
 
@@ -146,10 +162,6 @@ class Sampler:
         self.keys = np.array(sorted(children), np.int64)
         self.nodes = np.array([children[k] for k in sorted(children)], np.int64)
         self.piece_at = np.array(at)
-        raw = [t.encode() for t in p.text]
-        for b, i in enumerate(p.byte_ids):
-            raw[i] = bytes([b])
-        self.raw = raw
         self.lattices = Lattices(self)
 
     def with_bytes(self, pieces: np.ndarray) -> np.ndarray:
@@ -159,10 +171,6 @@ class Sampler:
         parts = [[p] if p >= 0 else self.pieces.byte_ids[list(chr(-p - 1).encode())] for p in pieces.tolist()]
         return np.concatenate(parts).astype(np.int32)
 
-    def text(self, ids: list[int]) -> str:
-        """The text that piece ids stand for, without the space that stands before every text."""
-        return b"".join([self.raw[i] for i in ids])[1:].decode("utf-8", "replace")
-
     def step(self, node: np.ndarray, codes: np.ndarray) -> np.ndarray:
         keys = node << 21 | codes
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -329,7 +337,7 @@ def sample_segmentations(
         sampler = once(Sampler, model)
         for batch in batches:
             keys = batch.column(2).to_numpy().view(np.uint64)
-            for texts in texts_of(marked(batch.column(1)), 2_000_000):
+            for texts in texts_of(marked(batch.column(1)), 1_000_000):
                 found = sampler.sample(texts, keys[texts.first:texts.first + len(texts)], samples)
                 pieces = [sampler.with_bytes(x.pieces) for x in found]
                 sizes = np.cumsum([0] + [len(x) for x in pieces])
@@ -357,11 +365,11 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces",
               for i, f in enumerate(encoded.schema.fields)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = once(Sampler, model)
+        decoder = once(Decoder, model)
         for batch in batches:
             columns = batch.columns
             columns[at] = pa.array(
-                (sampler.text(ids.values.to_pylist()) if ids.is_valid else None for ids in columns[at]), pa.string())
+                (decoder.text(ids.values.to_pylist()) if ids.is_valid else None for ids in columns[at]), pa.string())
             yield pa.RecordBatch.from_arrays(columns, [text_col if i == at else n for i, n in enumerate(batch.schema.names)])
 
     return encoded.mapInArrow(decode, ", ".join(fields))
