@@ -84,9 +84,16 @@ _FITTED: dict[tuple, cleaning.ZScoreStats] = {}
 
 
 def _input_identity(spark: SparkSession, path: str) -> tuple:
-    files = (spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
-             .orderBy("path").collect())
-    return tuple((r["path"], r["modificationTime"], r["length"]) for r in files)
+    """One row that changes with the path, size or modification time of any input file."""
+    files = spark.read.format("binaryFile").load(path)
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return (path, *files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+
+
+def counts_version(spark: SparkSession, tables_dir: str) -> str:
+    """A short name for the present state of the count file, to keep what is derived from it apart."""
+    identity = _input_identity(spark, table_path(tables_dir, "traffic_counts"))
+    return hashlib.sha1(repr(identity).encode()).hexdigest()[:12]
 
 
 def fitted_stats(spark: SparkSession, tables_dir: str, require_date: bool) -> cleaning.ZScoreStats:
@@ -100,9 +107,7 @@ def fitted_stats(spark: SparkSession, tables_dir: str, require_date: bool) -> cl
 
 def _derived(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     """A table derived from the count file, written once per set of input files and read back."""
-    identity = _input_identity(spark, table_path(tables_dir, "traffic_counts"))
-    version = hashlib.sha1(repr(identity).encode()).hexdigest()[:12]
-    path = work_path(spark, "roadflow", input_tag(tables_dir), "derived", f"{name}-{version}")
+    path = work_path(spark, "roadflow", input_tag(tables_dir), "derived", f"{name}-{counts_version(spark, tables_dir)}")
     if not table_exists(spark, path):
         write_table(build(), path)
     return spark.read.parquet(path)

@@ -96,7 +96,8 @@ def run_build_training_table(spark: SparkSession, counts_path: str, out_dir: str
     ``training_table``. The raw file is read with its declared schema.
     """
     raw = spark.read.schema(TRAFFIC_COUNTS).parquet(counts_path)
-    raw = raw.withColumn("row_key", F.monotonically_increasing_id())
+    # A row's place in its file doesn't change with the way files are packed into partitions.
+    raw = raw.withColumn("row_key", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     stats = cleaning.fit_zscore(cleaning.complete_bucket_rows(raw, require_date=True))
     write_table(spark.createDataFrame(stats.as_rows(), "bucket string, mean double, std double"),
                 f"{out_dir}/bucket_stats")
@@ -120,9 +121,14 @@ def input_root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return work_path(spark, "roadflow", input_tag(tables_dir), *parts)
 
 
+def trained_root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder for what depends on the count file; a changed file gets a new one, so nothing stale is read."""
+    return input_root(spark, tables_dir, f"counts-{counts.counts_version(spark, tables_dir)}", *parts)
+
+
 def ensure_training_table(spark: SparkSession, tables_dir: str) -> str:
-    """Build the training table of ``tables_dir`` once; return its folder."""
-    out = input_root(spark, tables_dir, "training")
+    """Build the training table of ``tables_dir`` once per state of its count file; return its folder."""
+    out = trained_root(spark, tables_dir, "training")
     if not table_exists(spark, f"{out}/training_table"):
         run_build_training_table(spark, table_path(tables_dir, "traffic_counts"), out)
     return out
@@ -147,10 +153,15 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model jobs
 
+FIT_PARTITIONS = 64  # fixed, since another number gives other samples and so other forests
+
+
 def _split(table: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int, int]:
     sided = table.withColumn("__side", forests.split_side(F.col("row_key"), TEST_FRACTION, seed))
     sizes = {r[0]: r[1] for r in sided.groupBy("__side").count().collect()}
-    train = sided.where(F.col("__side") == "train").drop("__side")
+    # The forests draw their samples partition by partition, so rows are dealt out and ordered by key first.
+    train = (sided.where(F.col("__side") == "train").drop("__side")
+             .repartition(FIT_PARTITIONS, "row_key").sortWithinPartitions("row_key"))
     test = sided.where(F.col("__side") == "test").drop("__side")
     return train, test, sizes.get("train", 0), sizes.get("test", 0)
 
@@ -196,15 +207,15 @@ def run_train_lane_model(spark: SparkSession, training_dir: str, model_dir: str,
 
 
 def ensure_volume_models(spark: SparkSession, tables_dir: str) -> str:
-    """Train the volume models of ``tables_dir`` once; return the model folder."""
-    model_dir = input_root(spark, tables_dir, "models")
+    """Train the volume models of ``tables_dir`` once per state of its count file; return the model folder."""
+    model_dir = trained_root(spark, tables_dir, "models")
     if not table_exists(spark, f"{model_dir}/volume_metrics"):
         run_train_volume_models(spark, ensure_training_table(spark, tables_dir), model_dir)
     return model_dir
 
 
 def _lane_metrics(spark: SparkSession, tables_dir: str, depth: int, name: str) -> DataFrame:
-    model_dir = input_root(spark, tables_dir, "models")
+    model_dir = trained_root(spark, tables_dir, "models")
     if not table_exists(spark, f"{model_dir}/{name}_metrics"):
         run_train_lane_model(spark, ensure_training_table(spark, tables_dir), model_dir, depth, name)
     return spark.read.parquet(f"{model_dir}/{name}_metrics")
@@ -395,7 +406,7 @@ def run_merge_readings(spark: SparkSession, records_path: str, model_dir: str, w
 def merge_readings_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse after merging every JSON reading record, keyed by message position."""
     model_dir = ensure_volume_models(spark, tables_dir)
-    root = input_root(spark, tables_dir, "batch_load")
+    root = trained_root(spark, tables_dir, "batch_load")
     run_merge_readings(spark, table_path(tables_dir, "reading_messages"), model_dir, f"{root}/warehouse",
                        f"{root}/quarantine")
     return read_warehouse(spark, f"{root}/warehouse")

@@ -127,7 +127,7 @@ def test_hour_to_bucket_edges(spark):
 
 def test_reloaded_lane_model_predicts_the_same(spark, tables_dir):
     models.train_lane_model(spark, tables_dir)
-    folder = models.input_root(spark, tables_dir, "models", "lane_forest")
+    folder = models.trained_root(spark, tables_dir, "models", "lane_forest")
     table = models.build_training_table(spark, tables_dir)
     first = PipelineModel.load(folder).transform(table).select("row_key", "predicted_lane_of_travel")
     second = PipelineModel.load(folder).transform(table).select("row_key", "predicted_lane_of_travel")
