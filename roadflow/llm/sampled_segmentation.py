@@ -46,7 +46,7 @@ class Lattices:
     is the probability of taking one of them up to and including e.
     """
 
-    most_spans = 120_000
+    most_spans = 80_000
 
     def __init__(self, sampler: Sampler):
         self.sampler = sampler
@@ -335,7 +335,8 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = once(Sampler, model)
-        for batch in batches:
+        # A few documents at a time, so that no copy of a whole batch is made on the way to its spans.
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             keys = batch.column(2).to_numpy().view(np.uint64)
             for texts in texts_of(marked(batch.column(1)), 1_000_000):
                 found = sampler.sample(texts, keys[texts.first:texts.first + len(texts)], samples)
