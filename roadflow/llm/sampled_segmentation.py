@@ -319,7 +319,8 @@ class Search:
 
 
 def sample_segmentations(
-    docs: DataFrame, model: bytes, samples: int = 2, seed: int = 11, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: bytes, samples: int = 2, seed: int = 11, id_col: str = "doc_id", text_col: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
     """``samples`` distinct segmentations of every text, each a row.
 
@@ -330,11 +331,13 @@ def sample_segmentations(
     that chance. The draw
     depends on ``seed`` and the id alone: rows with the same id and text get
     the same rows, null ids share one draw. A text with fewer segmentations
-    gives all of them, a null or empty text none.
+    gives all of them, a null or empty text none. With ``decoded``, ``text``
+    follows: what the pieces decode to, without another pass over them.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = once(Sampler, model)
+        decoder = once(Decoder, model) if decoded else None
         # A few documents at a time, so that no copy of a whole batch is made on the way to its spans.
         for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             keys = batch.column(2).to_numpy().view(np.uint64)
@@ -342,17 +345,21 @@ def sample_segmentations(
                 found = sampler.sample(texts, keys[texts.first:texts.first + len(texts)], samples)
                 pieces = [sampler.with_bytes(x.pieces) for x in found]
                 sizes = np.cumsum([0] + [len(x) for x in pieces])
-                yield pa.RecordBatch.from_arrays([
+                columns = [
                     batch.column(0).take(pa.array([texts.first + x.row for x in found], pa.int64())),
                     pa.array([x.sample for x in found], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *pieces]), pa.int32())),
                     pa.array([x.log_prob for x in found], pa.float64()),
                     pa.array([x.log_inclusion for x in found], pa.float64()),
-                ], [id_col, "sample", "pieces", "log_prob", "log_inclusion"])
+                ]
+                if decoded:
+                    columns.append(pa.array((decoder.text(x.tolist()) for x in pieces), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
+    names = [id_col, "sample", "pieces", "log_prob", "log_inclusion"] + ["text"] * decoded
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), id_col).alias("key")).mapInArrow(
-        encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double")
+        encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
@@ -378,10 +385,8 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces",
 
 def segment(docs: DataFrame) -> DataFrame:
     """Two sampled segmentations of every document, with the length of the text that each decodes to."""
-    model = read_model()
-    encoded = sample_segmentations(docs, model)
-    decoded = decode_pieces(encoded.withColumn("ids", F.col("pieces")), model, "ids", "text")
-    return decoded.withColumn("n_chars", F.length("text").cast("long")).drop("text")
+    found = sample_segmentations(docs, read_model(), decoded=True)
+    return found.withColumn("n_chars", F.length("text").cast("long")).drop("text")
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
