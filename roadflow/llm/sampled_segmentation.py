@@ -83,9 +83,9 @@ class Lattices:
         codes_out = codes[unknown].astype(np.int64)
         in_bytes = np.where(codes_out < 128, sampler.pieces.byte_ids[codes_out & 127], -codes_out - 1)
         start, piece, length = [unknown], [in_bytes], [np.ones(len(unknown), np.int64)]
-        at, node, size = np.arange(n), np.zeros(n, np.int64), 0
+        at, node, size = np.arange(n), None, 0
         while len(at):
-            node = sampler.step(node, codes[at + size])
+            node = sampler.step(node, codes[at + size]) if size else sampler.after_first[codes]
             at, node, size = at[node >= 0], node[node >= 0], size + 1
             found = sampler.piece_at[node]
             start.append(at[found >= 0])
@@ -162,6 +162,9 @@ class Sampler:
         self.keys = np.array(sorted(children), np.int64)
         self.nodes = np.array([children[k] for k in sorted(children)], np.int64)
         self.piece_at = np.array(at)
+        self.after_first = np.full(0x110000, -1, np.int64)  # tree node reached by a first character
+        top = np.searchsorted(self.keys, 1 << 21)
+        self.after_first[self.keys[:top]] = self.nodes[:top]
         self.lattices = Lattices(self)
 
     def with_bytes(self, pieces: np.ndarray) -> np.ndarray:

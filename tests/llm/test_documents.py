@@ -127,6 +127,8 @@ def test_segmentations_are_distinct_and_decode_to_the_text(docs, empty, texts):
     again = sampled_segmentation.sample_segmentations(docs.coalesce(1), model, samples=3).collect()
     assert sorted((r.doc_id, r.sample, r.pieces) for r in again) == sorted((r.doc_id, r.sample, r.pieces) for r in rows)
     assert sampled_segmentation.sample_segmentations(empty, model).count() == 0
+    with_text = sampled_segmentation.sample_segmentations(docs, model, samples=3, decoded=True).collect()
+    assert sorted((r.doc_id, r.sample, r.text) for r in with_text) == sorted((r.doc_id, r.sample, r.text) for r in rows)
 
 
 def test_repeated_strings(docs, empty, texts):
