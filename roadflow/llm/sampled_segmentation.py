@@ -344,7 +344,7 @@ def sample_segmentations(
         # A few documents at a time, so that no copy of a whole batch is made on the way to its spans.
         for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             keys = batch.column(2).to_numpy().view(np.uint64)
-            for texts in texts_of(marked(batch.column(1)), 1_000_000):
+            for texts in texts_of(marked(batch.column(1)), 300_000):
                 found = sampler.sample(texts, keys[texts.first:texts.first + len(texts)], samples)
                 pieces = [sampler.with_bytes(x.pieces) for x in found]
                 sizes = np.cumsum([0] + [len(x) for x in pieces])
@@ -358,6 +358,9 @@ def sample_segmentations(
                 if decoded:
                     columns.append(pa.array((decoder.text(x.tolist()) for x in pieces), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names)
+        # Workers live on after a task; the next one may belong to another job that needs the room.
+        sampler.lattices.clear()
+        pa.default_memory_pool().release_unused()
 
     names = [id_col, "sample", "pieces", "log_prob", "log_inclusion"] + ["text"] * decoded
     kind = docs.schema[id_col].dataType.simpleString()
