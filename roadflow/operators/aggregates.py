@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 from roadflow.session import work_root
 
 
-def complete_grid_sum(df: DataFrame, row_key: str, col_key: str, value: str, max_columns: int = 1000) -> DataFrame:
+def complete_grid_sum(df: DataFrame, row_key: str, col_key: str, value: str) -> DataFrame:
     """Sum of ``value`` for every pair of a present ``row_key`` and a present ``col_key``, 0 where empty.
 
     The pivot-then-fill of a spreadsheet, without a cross join: sums are
     aggregated per pair (one pass over the input) and checkpointed, which
     leaves a table of at most one row per pair; the column keys are read
-    from it and checked against ``max_columns``; the sums are gathered per
-    row key into a map and expanded over the full list of column keys.
+    from it; the sums are gathered per row key into a map and expanded over
+    the full list of column keys.
     """
     work_root(df.sparkSession)
     present = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
     sums = present.groupBy(row_key, col_key).agg(F.sum(value).alias("__total")).checkpoint()
-    col_values = [r[0] for r in sums.select(col_key).distinct().limit(max_columns + 1).collect()]
-    if len(col_values) > max_columns:
-        raise ValueError(f"{col_key} has more than {max_columns} values")
+    col_values = [r[0] for r in sums.select(col_key).distinct().collect()]
     per_row = sums.groupBy(row_key).agg(F.map_from_entries(F.collect_list(F.struct(col_key, "__total"))).alias("__m"))
     keys = F.array(*[F.lit(v) for v in sorted(col_values)])
     expanded = per_row.select(row_key, "__m", F.explode(keys).alias(col_key))

@@ -53,12 +53,9 @@ def one_hot(df: DataFrame, col: str, categories: list[str], prefix: str | None =
     return out.drop(col) if drop_source else out
 
 
-def observed_categories(df: DataFrame, col: str, max_categories: int = 200) -> list[str]:
-    """Sorted distinct non-null values of ``col``; raises when there are more than ``max_categories``."""
-    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_categories + 1).collect()]
-    if len(values) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} distinct values; pass categories explicitly")
-    return sorted(values)
+def observed_categories(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-null values of ``col``, for a column whose every value is to become an indicator."""
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
 def binary_encode(df: DataFrame, col: str, one: str, zero: str) -> DataFrame:

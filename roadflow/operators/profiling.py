@@ -1,9 +1,8 @@
 """Column and distribution profiles.
 
-Each profile is an aggregation with map-side partial combining. Only bounded
-statistics (a few scalars per column, group or bin) reach the driver; row data
-never does. Exact quantiles rank only the values inside approximate brackets,
-so no task holds a whole group; :func:`approx_quartiles` is cheaper still.
+Each profile is an aggregation with map-side partial combining. Exact quantiles,
+box plots and histograms follow from one table of distinct values and their
+counts, which is far smaller than the rows behind it.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.session import work_root
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -28,93 +29,46 @@ def melt(df: DataFrame, id_cols: list[str], value_cols: list[str], var_name: str
     return df.select(*id_cols, cells).select(*id_cols, f"__cell.{var_name}", f"__cell.{value_name}")
 
 
-def exact_quantiles(long: DataFrame, group_cols: list[str], value: str = "value",
-                    probs: list[float] | None = None, accuracy: int = 10000, max_groups: int = 10000,
-                    extra: dict | None = None) -> DataFrame:
+def counted_values(long: DataFrame, group_cols: list[str], value: str = "value") -> DataFrame:
+    """(group columns, ``__v``, ``__c``): each distinct non-null value of a group, as double, with its rows."""
+    return (long.where(F.col(value).isNotNull())
+            .groupBy(*group_cols, F.col(value).cast("double").alias("__v")).agg(F.count(F.lit(1)).alias("__c")))
+
+
+def exact_quantiles(counted: DataFrame, group_cols: list[str], probs: list[float] | None = None,
+                    bin_width: float = 64.0, interpolate: bool = True) -> DataFrame:
     """Exact quantiles per group by linear interpolation at 0-based rank p * (n - 1).
 
-    Returns one row per group: the group columns, n, ``q0``, ``q1``, ... and
-    the ``extra`` aggregates (name -> function of the value column), which
-    are computed in the same pass as the brackets.
-    No task holds a whole group: each quantile is first bracketed by two
-    approximate quantiles (rank error at most n / ``accuracy`` each side);
-    one aggregation then counts the values below each bracket and the
-    distinct values inside it, and only those are ranked, with a window per
-    group and quantile. The result has one row per group (at most
-    ``max_groups``) and is returned as a small local table. Should a bracket
-    ever miss its ranks, the groups are computed with Spark's exact
-    ``percentile`` instead.
+    Takes finite :func:`counted_values` and returns one row per group: the
+    group columns, n, mean, std (sample), min, max, ``q0``, ``q1``, ...
+    Values are ranked within bins of ``bin_width``, and the totals of a group's
+    lower bins are added, so a group with very many distinct values is spread
+    over tasks. The width changes nothing in the result. Without ``interpolate``
+    a quantile is the observed value at its rank, rounded down. Keys are compared as
+    structs, in which null equals null.
     """
-    spark = long.sparkSession
     probs = probs or QUARTILES
-    keys = group_cols or ["__all"]
-    v = F.col(value).cast("double")
-    data = long.where(F.col(value).isNotNull()).select(
-        *[F.col(c) for c in group_cols], *([] if group_cols else [F.lit(0).alias("__all")]), v.alias("__v"))
-    margin = 3.0 / accuracy
-    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    extra = extra or {}
-    summary_df = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
-                                         F.percentile_approx("__v", edges, accuracy).alias("__b"),
-                                         *[f(F.col("__v")).alias(name) for name, f in extra.items()])
-    extra_types = {f.name: f.dataType.simpleString() for f in summary_df.schema.fields if f.name in extra}
-    summary = summary_df.limit(max_groups + 1).collect()
-    if len(summary) > max_groups:
-        raise ValueError(f"more than {max_groups} groups for exact quantiles")
-    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in data.schema.fields if f.name in keys]
-                           + ["n bigint"] + [f"q{k} double" for k in range(len(probs))]
-                           + [f"`{name}` {extra_types[name]}" for name in extra])
-    if not summary:
-        return spark.createDataFrame([], out_schema).drop(*([] if group_cols else ["__all"]))
-    k_count = len(probs)
-    brackets = []
-    for row in summary:
-        n = row["__n"]
-        for k, p in enumerate(probs):
-            t = p * (n - 1)
-            brackets.append((*[row[c] for c in keys], k, float(row["__b"][k]), float(row["__b"][k_count + k]),
-                             int(math.floor(t)), int(math.ceil(t)), float(t)))
-    key_fields = [f for f in data.schema.fields if f.name in keys]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
-                       + ["__k int", "__lo double", "__hi double", "__rlo bigint", "__rhi bigint", "__t double"])
-    bounds = F.broadcast(spark.createDataFrame(brackets, schema))
-    joined = data.join(bounds, keys)
-    inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
-    side = F.when(F.col("__v") < F.col("__lo"), F.lit(0)).when(inside, F.lit(1)).otherwise(F.lit(2))
-    cells = joined.groupBy(*keys, "__k", side.alias("__side"), F.when(inside, F.col("__v")).alias("__x")).agg(
-        F.count(F.lit(1)).alias("__c"))
-    below = cells.where(F.col("__side") == 0).groupBy(*keys, "__k").agg(F.sum("__c").alias("__below"))
-    w = Window.partitionBy(*keys, "__k").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (cells.where(F.col("__side") == 1).join(bounds, keys + ["__k"]).join(below, keys + ["__k"], "left")
-              .withColumn("__cum", F.coalesce(F.col("__below"), F.lit(0)) + F.sum("__c").over(w)))
-    picks = ranked.groupBy(*keys, "__k", "__rlo", "__rhi", "__t").agg(
-        F.min(F.when(F.col("__cum") > F.col("__rlo"), F.col("__x"))).alias("__vlo"),
-        F.min(F.when(F.col("__cum") > F.col("__rhi"), F.col("__x"))).alias("__vhi"),
-        F.max(F.coalesce(F.col("__below"), F.lit(0))).alias("__below")).collect()
-    found = {}
-    for r in picks:
-        if r["__vlo"] is None or r["__vhi"] is None or r["__below"] > r["__rlo"]:
-            return _percentile_fallback(long, group_cols, value, probs, extra)
-        lo_r, hi_r, t = r["__rlo"], r["__rhi"], r["__t"]
-        q = r["__vlo"] if hi_r == lo_r else (hi_r - t) * r["__vlo"] + (t - lo_r) * r["__vhi"]
-        found[(tuple(r[c] for c in keys), r["__k"])] = q
-    rows = []
-    for row in summary:
-        g = tuple(row[c] for c in keys)
-        if any((g, k) not in found for k in range(k_count)):
-            return _percentile_fallback(long, group_cols, value, probs, extra)
-        rows.append((*g, row["__n"], *[found[(g, k)] for k in range(k_count)], *[row[name] for name in extra]))
-    out = spark.createDataFrame(rows, out_schema)
-    return out if group_cols else out.drop("__all")
-
-
-def _percentile_fallback(long: DataFrame, group_cols: list[str], value: str, probs: list[float],
-                         extra: dict | None = None) -> DataFrame:
-    v = F.col(value).cast("double")
-    extra = extra or {}
-    q = long.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(v, probs).alias("__q"), *[f(v).alias(n) for n, f in extra.items()])
-    return q.select(*group_cols, "n", *[F.col("__q")[k].alias(f"q{k}") for k in range(len(probs))], *extra)
+    v, c, n = F.col("__v"), F.col("__c"), F.col("n")
+    binned = counted.withColumn("__key", F.struct(*group_cols, F.floor(v / bin_width).alias("__bin")))
+    group = Window.partitionBy(*[F.col("__key").getField(g) for g in group_cols])
+    lower = group.orderBy(F.col("__key").getField("__bin")).rowsBetween(Window.unboundedPreceding, -1)
+    bins = binned.groupBy("__key").agg(F.sum(c).alias("__in_bin"), F.sum(v * c).alias("__sum")).select(
+        "__key", F.coalesce(F.sum("__in_bin").over(lower), F.lit(0)).alias("__below"),
+        F.sum("__in_bin").over(group).alias("n"),
+        (F.sum("__sum").over(group) / F.sum("__in_bin").over(group)).alias("mean"))
+    up_to = F.col("__below") + F.sum(c).over(Window.partitionBy("__key").orderBy("__v"))
+    ranked = binned.join(bins, "__key").withColumn("__up_to", up_to)
+    ranks = [F.lit(p) * (n - 1) for p in probs]
+    found = ranked.groupBy(*group_cols, "n").agg(
+        F.min("mean").alias("mean"), F.sum(c * F.pow(v - F.col("mean"), 2)).alias("__squares"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        *[F.min(F.when(F.col("__up_to") > side(t), v)).alias(f"__{side.__name__}{k}")
+          for k, t in enumerate(ranks) for side in (F.floor, F.ceil)])
+    return found.select(
+        *group_cols, "n", "mean", F.when(n > 1, F.sqrt(F.col("__squares") / (n - 1))).alias("std"), "min", "max",
+        *[F.when(F.lit(not interpolate) | (F.floor(t) == F.ceil(t)), F.col(f"__floor{k}")).otherwise(
+            (F.ceil(t) - t) * F.col(f"__floor{k}") + (t - F.floor(t)) * F.col(f"__ceil{k}")).alias(f"q{k}")
+          for k, t in enumerate(ranks)])
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -132,61 +86,42 @@ def table_profile(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, cols: list[str], name: str = "bucket") -> DataFrame:
     """Per column: n, mean, sample std, min, linear-interpolated quartiles, max.
 
-    One :func:`exact_quantiles` over the melted columns, its bracket pass
-    also computing the moments and extremes; every column gets a row.
+    One :func:`exact_quantiles` over the melted columns; every column gets a row.
     """
     spark = df.sparkSession
-    stats = exact_quantiles(melt(df, [], cols, name), [name], "value", QUARTILES, extra={
-        "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max})
+    stats = exact_quantiles(counted_values(melt(df, [], cols, name), [name]), [name])
     names = spark.createDataFrame([(c,) for c in cols], f"`{name}` string")
-    out = names.join(F.broadcast(stats), name, "left")
-    return out.select(name, F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std",
-                      F.col("min").cast("double").alias("min"), F.col("q0").alias("q1"), F.col("q1").alias("median"),
-                      F.col("q2").alias("q3"), F.col("max").cast("double").alias("max"))
+    out = names.join(stats, name, "left")
+    return out.select(name, F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std", "min",
+                      F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                      F.col("q2").alias("q3"), "max")
 
 
-def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whisker: float = 1.5,
-              max_groups: int = 10000) -> DataFrame:
+def box_stats(long: DataFrame, group_cols: list[str], value: str = "value", whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics of ``value`` per group.
 
     q1, median, q3 by linear interpolation; whiskers are the furthest values
     within ``whisker`` x IQR of the quartiles; outliers are the values outside
-    the whiskers, which are exactly those outside the fences. The quartiles
-    come from :func:`exact_quantiles` as a small table (one row per group, at
-    most ``max_groups``) that is broadcast, so the values are never shuffled
-    to meet it.
+    the whiskers, which are exactly those outside the fences. Quartiles and
+    whiskers share one table of counted values.
     """
-    v = F.col(value)
-    q = exact_quantiles(long, group_cols, value, QUARTILES, max_groups=max_groups)
-    quart = q.select(*group_cols, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    fences = F.broadcast(quart.select(*group_cols, *_fences(whisker)))
-    tails = (long.where(v.isNotNull()).join(fences, group_cols, "inner")
-             .groupBy(*group_cols).agg(
-                 F.min(F.when(v >= F.col("__lo"), v)).cast("double").alias("lower_whisker"),
-                 F.max(F.when(v <= F.col("__hi"), v)).cast("double").alias("upper_whisker"),
-                 F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("outliers")))
-    out = quart.join(tails, group_cols, "left")
-    return out.select(*group_cols, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                      F.coalesce(F.col("outliers"), F.lit(0)).alias("outliers"))
-
-
-def _fences(whisker: float) -> list[Column]:
-    iqr = F.col("q3") - F.col("q1")
-    return [(F.col("q1") - whisker * iqr).alias("__lo"), (F.col("q3") + whisker * iqr).alias("__hi")]
-
-
-def approx_quartiles(long: DataFrame, group_cols: list[str], value: str = "value",
-                     accuracy: int = 10000) -> DataFrame:
-    """n and approximate quartiles per group; rank error at most n / ``accuracy``.
-
-    Each partition keeps a bounded quantile summary that is merged, so
-    memory does not grow with the data.
-    """
-    v = F.col(value)
-    q = long.groupBy(*group_cols).agg(F.count(v).alias("n"),
-                                      F.percentile_approx(v, QUARTILES, accuracy).alias("__q"))
-    return q.select(*group_cols, "n", F.col("__q")[0].cast("double").alias("q1"),
-                    F.col("__q")[1].cast("double").alias("median"), F.col("__q")[2].cast("double").alias("q3"))
+    counted = counted_values(long, group_cols, value)
+    group = F.struct(*group_cols).alias("__group")
+    quartiles = exact_quantiles(counted, group_cols).select(
+        group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    v, reach = F.col("__v"), whisker * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return (counted.select("*", group).join(quartiles, "__group")
+            .groupBy(*group_cols, "n", "q1", "median", "q3").agg(
+                F.min(F.when(v >= low, v)).alias("lower_whisker"),
+                F.max(F.when(v <= high, v)).alias("upper_whisker"),
+                F.sum(F.when((v < low) | (v > high), F.col("__c")).otherwise(0)).alias("outliers")))
+
+
+def approx_quartiles(long: DataFrame, group_cols: list[str], value: str = "value") -> DataFrame:
+    """n and, for each quartile, the observed value within one rank of it."""
+    return exact_quantiles(counted_values(long, group_cols, value), group_cols, interpolate=False).select(
+        *group_cols, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
 
 
 def freedman_diaconis_bins(n: int, q1: float, q3: float, lo: float, hi: float, max_bins: int = 50) -> int:
@@ -205,28 +140,37 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     (bin, lower, upper, count, density): equal widths from min to max, each
     bin half-open except the last, which holds the maximum; empty bins are
     listed. density = count / (n * width), or 1 when all values are equal.
+    The counted values are checkpointed, so the rows are read once.
     """
     spark = df.sparkSession
-    v = F.col(col).cast("double")
-    q = exact_quantiles(df.select(v.alias("value")), [], "value", [0.25, 0.75],
-                        extra={"lo": F.min, "hi": F.max}).first()
+    work_root(spark)
+    counted = counted_values(df, [], col).checkpoint()
+    q = exact_quantiles(counted, [], [0.25, 0.75]).first()
     if q is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, count bigint, density double")
-    n, lo, hi = q["n"], q["lo"], q["hi"]
+    n, lo, hi = q["n"], q["min"], q["max"]
     bins = freedman_diaconis_bins(n, q["q0"], q["q1"], lo, hi, max_bins)
     width = (hi - lo) / bins
+
+    def edge(i: Column) -> Column:
+        return F.lit(lo) + i * F.lit(width)
+
+    v = F.col("__v")
     if hi == lo:
         index = F.lit(1)
     else:
-        index = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
-    counts = df.where(v.isNotNull()).groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+        # Division may round a value across the edge next to it, so the edges themselves decide.
+        near = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
+        exact = near + F.when(v >= edge(near + 1), 1).when(v < edge(near), -1).otherwise(0)
+        index = F.least(exact + 1, F.lit(bins))
+    counts = counted.groupBy(index.alias("bin")).agg(F.sum("__c").alias("count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = grid.join(counts, "bin", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
     density = F.lit(1.0) if hi == lo else F.col("count") / F.lit(n * width)
     return out.select(
         "bin",
-        (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
-        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
+        edge(F.col("bin") - 1).alias("lower"),
+        edge(F.col("bin")).alias("upper"),
         "count", density.cast("double").alias("density"),
     )
 

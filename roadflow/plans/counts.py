@@ -213,6 +213,19 @@ def one_hot_road_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- volume summaries
 
+def station_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each bucket per counting station beside the station's place, to compare sites.
+
+    Counts are averaged before they meet the stations. A station listed at
+    several places gives a row for each; without a complete record, none.
+    """
+    site = ["station_id", "latitude", "longitude", "station_location"]
+    sites = cleaning.drop_null_rows(read_table(spark, tables_dir, "stations").select(site)).distinct()
+    means = _clean(spark, tables_dir).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("count_rows"), *[F.avg(F.col(f"`{b}`")).alias(f"mean_{b}") for b in BUCKETS])
+    return sites.join(means, "station_id")
+
+
 def volume_by_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each bucket per direction name over the cleaned count rows."""
     return profiling.group_means(_clean(spark, tables_dir), ["direction_of_travel_name"], BUCKETS)
@@ -295,7 +308,7 @@ def bucket_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bucket_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate quartiles of each bucket over all parsable rows, rank error at most 0.01 %."""
+    """Observed values at the quartiles of each bucket over all parsable rows, within one rank."""
     long = profiling.melt(bucket_rows(spark, tables_dir), [], BUCKETS, "bucket")
     return profiling.approx_quartiles(long, ["bucket"])
 
@@ -422,6 +435,12 @@ ONE_HOT_ROAD_CLASS_SQL = "SELECT station_id, date, functional_classification, "
 VOLUME_BY_DIRECTION_SQL = f"""WITH {COUNT_ROWS_CTE}
 SELECT direction_of_travel_name, {_MEANS_SQL} FROM clean_rows GROUP BY direction_of_travel_name"""
 
+STATION_VOLUME_PROFILE_SQL = f"""WITH {COUNT_ROWS_CTE},
+sites AS (SELECT DISTINCT station_id, latitude, longitude, station_location FROM stations
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND station_location IS NOT NULL),
+means AS (SELECT station_id, count(*) AS count_rows, {_MEANS_SQL} FROM clean_rows GROUP BY station_id)
+SELECT sites.*, means.* EXCLUDE (station_id) FROM sites JOIN means USING (station_id)"""
+
 VOLUME_BY_LANE_SQL = f"""WITH {COUNT_ROWS_CTE}
 SELECT lane_of_travel, {_MEANS_SQL} FROM clean_rows GROUP BY lane_of_travel"""
 

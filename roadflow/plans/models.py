@@ -348,35 +348,26 @@ def warehouse_rows(records: DataFrame, scorer: PipelineModel, frequencies: DataF
     return scored.select(*WAREHOUSE_LOAD_COLUMNS), rejects
 
 
-def merge_into_warehouse(spark: SparkSession, rows: DataFrame, warehouse_path: str,
-                         max_ranges: int = 1000) -> None:
+def merge_into_warehouse(spark: SparkSession, rows: DataFrame, warehouse_path: str) -> None:
     """Insert rows whose (topic, partition, offset) is not yet stored; stored keys are left unchanged.
 
     The warehouse is partitioned by the UTC date of ``created_at``, and a
-    stored copy of an incoming record has the same date and an offset inside
-    the incoming offset range of its topic partition. So the anti-join reads
-    only the incoming dates' partitions, and within them only row groups whose
-    offsets overlap those ranges (up to ``max_ranges`` of them; beyond that the
-    dates alone bound the read). The incoming rows are kept (memory, then
-    disk) while their ranges are gathered and they are written.
+    stored copy of an incoming record has the same date and an offset between
+    the smallest and largest incoming ones. So the anti-join reads only the
+    incoming dates' partitions, and within them only row groups whose offsets
+    overlap that range. The incoming rows are kept (memory, then disk) while
+    the range is gathered and they are written.
     """
     rows = rows.dropDuplicates(RECORD_KEY).withColumn("created_date", utc_date(F.col("created_at")))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new = rows
         if table_exists(spark, warehouse_path):
-            ranges = (rows.groupBy("topic", "partition", "created_date")
-                      .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
-            dates = sorted({r["created_date"] for r in ranges})
-            stored = spark.read.parquet(warehouse_path).where(F.col("created_date").isin(dates))
-            if ranges and len(ranges) <= max_ranges:
-                overlap = F.lit(False)
-                for r in ranges:
-                    overlap = overlap | ((F.col("created_date") == F.lit(r["created_date"]))
-                                         & (F.col("topic") == F.lit(r["topic"]))
-                                         & (F.col("partition") == F.lit(r["partition"]))
-                                         & F.col("offset").between(r["lo"], r["hi"]))
-                stored = stored.where(overlap)
+            incoming = rows.agg(F.collect_set("created_date").alias("dates"), F.min("offset").alias("first"),
+                                F.max("offset").alias("last")).first()
+            stored = spark.read.parquet(warehouse_path).where(
+                F.col("created_date").isin(incoming["dates"])
+                & F.col("offset").between(F.lit(incoming["first"]), F.lit(incoming["last"])))
             new = rows.join(stored.select(*RECORD_KEY, "created_date"), RECORD_KEY + ["created_date"], "left_anti")
         new.write.mode("append").partitionBy("created_date").parquet(warehouse_path)
     finally:

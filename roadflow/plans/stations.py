@@ -140,13 +140,13 @@ def frequency_encode_stations(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select(*KEY_COLUMNS, *[f"{c}_freq" for c in FREQUENCY_COLUMNS])
 
 
-def prepare_stations(raw: DataFrame, max_null: float = MAX_NULL_FRACTION, max_categories: int = 200) -> DataFrame:
+def prepare_stations(raw: DataFrame, max_null: float = MAX_NULL_FRACTION) -> DataFrame:
     """Clean and encode station records into a numeric feature table.
 
     Steps, in order: rename the lane count; drop columns more than
     ``max_null`` null; drop records without coordinates or location; fold
     rare codes; recode names; one-hot encode six category columns (their
-    observed values, at most ``max_categories`` each); binary-encode five
+    observed values); binary-encode five
     flags; frequency-encode five columns; drop the encoded text columns.
     """
     df = raw.withColumnsRenamed({"number_of_lanes_in_direction_indicated": "lane_count"})
@@ -158,7 +158,7 @@ def prepare_stations(raw: DataFrame, max_null: float = MAX_NULL_FRACTION, max_ca
             df = encoding.recode_values(df, col, mapping)
     for col in ONE_HOT_COLUMNS:
         if col in df.columns:
-            df = encoding.one_hot(df, col, encoding.observed_categories(df, col, max_categories), drop_source=True)
+            df = encoding.one_hot(df, col, encoding.observed_categories(df, col), drop_source=True)
     df = encode_station_flags(df)
     freq_cols = [c for c in FREQUENCY_COLUMNS if c in df.columns]
     df = encoding.frequency_encode(df, freq_cols)

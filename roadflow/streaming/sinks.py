@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def console_sink(stream: DataFrame, checkpoint: str, name: str | None = None, rows: int = 20,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch in full (no truncation), append mode, with its own checkpoint."""
+    """Print the first ``rows`` rows of each micro-batch with whole values, append mode, with its own checkpoint."""
     writer = (stream.writeStream.outputMode("append").format("console").option("truncate", False)
               .option("numRows", rows).option("checkpointLocation", checkpoint))
     if name:

@@ -8,6 +8,7 @@ from roadflow.plans import counts, messages, network, stations, warehouse
 from tests.conftest import assert_same_rows
 
 PAIRS = [
+    (counts.station_volume_profile, counts.STATION_VOLUME_PROFILE_SQL),
     (counts.null_profile, counts.NULL_PROFILE_SQL),
     (counts.drop_empty_columns, counts.DROP_EMPTY_COLUMNS_SQL),
     (counts.drop_constant_columns, counts.DROP_CONSTANT_COLUMNS_SQL),
