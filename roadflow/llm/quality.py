@@ -18,6 +18,7 @@ SYMBOLS = "#*$%&|<>"
 FEATURES = ("x0", "x1", "x2", "x3")
 CENTRAL_SHARE = 0.75
 CHI2_AT_SHARE = 5.385  # quantile 0.75 of the chi-squared distribution with 4 degrees of freedom
+MOST_DISTANCE = 18.467  # quantile 0.999 of the same distribution
 LEAST_SPREAD = 0.05  # standard deviation that every feature has at least; most documents have no symbols at all
 
 
@@ -98,7 +99,7 @@ def central_distances(rows: DataFrame, keys: list[str], steps: int = 4) -> DataF
         centre = moments.select(*keys, *[f"m{i}" for i in range(len(FEATURES))], *[factor[p].alias(f"l{p[0]}{p[1]}") for p in pairs])
 
 
-def judge(docs: DataFrame, most_distance: float = 100.0, id_col: str = "doc_id", text_col: str = "text",
+def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The text statistics of every row, and whether it passes.
 

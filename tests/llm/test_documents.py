@@ -187,6 +187,16 @@ def test_quality_rules(docs, empty, texts, spark):
     assert kept == set(range(200))
 
 
+def test_texts_with_a_tenth_of_symbols_are_outliers(spark):
+    """Texts made up for the test; five of them have symbols as one character in ten and are plain otherwise."""
+    rng = random.Random(2)
+    text = lambda end: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 7))) + (end if k % 2 else "") for k in range(100))
+    rows = [(k, text("" if k < 200 else "#"), "en", "s") for k in range(205)]
+    found = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {i for i, r in found.items() if r.kept} == set(range(200))
+    assert not any(r.base_failed for r in found.values())
+
+
 def test_sources_reach_their_targets(docs, empty, spark):
     rows = [(i, "w " * (1 + i * 7 % 90), f"s{min(i % 6, 2)}") for i in range(600)]
     mix = by_id(mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")))
