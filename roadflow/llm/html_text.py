@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 128, 16
 
 TOKEN = regex.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     regex.IGNORECASE | regex.DOTALL)
 NAMES = regex.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", regex.IGNORECASE)

@@ -56,3 +56,12 @@ def test_odd_pages(spark):
     rows = html_text.extract_text(spark.createDataFrame(pages, "page_id int, html string, n_chars string")).collect()
     assert [r.text for r in rows] == ["", "", "One & two three", ("long text " * 50000).strip(), ""]
     assert [r.n_chars for r in rows] == ["x", None, "y", "z", "z"]
+
+
+def test_self_closing_drawings_and_custom_elements_leave_the_article():
+    """Pages made up for the test."""
+    article = "<article><p>The whole story</p></article>"
+    for before in ("<svg class='a>b' width=\"1\"/>", "<svg/>", "<svg><path d='M0'/><text>no</text></svg>", "<select-menu></select-menu>",
+                   "<template-part />", "<template-part></template-part>", "<select><option>no</option></select>"):
+        for after in ("", "<svg><text>no</text></svg>", "<select></select><template></template>"):
+            assert [text for _, text, _ in html_text.blocks(before + article + after)] == ["The whole story"], before
