@@ -46,7 +46,8 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, exact_below:
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    take = counts * budget // total
+    # Products of a count and the budget can pass 64 bits.
+    take = np.array([int(n) * int(budget) // total for n in counts], np.int64)
     gap = int(budget - (take * sizes).sum())
     for i in np.argsort(-sizes):
         more = min(counts[i] - take[i], max(0, gap - exact_below) // sizes[i])

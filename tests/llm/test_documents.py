@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -212,3 +213,8 @@ def test_sources_reach_their_targets(docs, empty, spark):
 def test_word_targets_stop_at_their_bound():
     targets = mixing.word_targets({"a": 100, "b": 1000, "c": 1000}, {"a": 3.0, "b": 1.0, "c": 2.0}, 1.5, 2.0)
     assert targets == {"a": 200, "b": pytest.approx(2950 / 3), "c": pytest.approx(5900 / 3)}
+
+
+def test_budgets_whose_products_pass_64_bits():
+    take = mixing.fit_budget(np.array([200_000, 100_000]), np.array([10_000_000, 10_000_000]), 1_500_000_000_000)
+    assert take.tolist() == [5_000_000, 5_000_000]
