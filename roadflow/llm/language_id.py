@@ -1,12 +1,14 @@
 """Language identification by compression.
 
 Each language has a dictionary of raw sample text. A text belongs to the
-language whose dictionary lets Zstandard compress it smallest; where two
-languages come out nearly equal, the text is rejected.
+language whose dictionary lets Zstandard compress it smallest; where another
+language comes closer than is usual for texts of that length, as with mixed or
+unknown languages, the text is rejected.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from roadflow.llm.common import read_documents
 
 UNDETERMINED = "und"
+HALVED = 128  # bytes from which the halves of a text are also judged by themselves
+NARROW = 0.6  # a margin below this share of the usual one is too narrow
 NO_LETTERS = regex.compile(r"\P{L}+")
 
 
@@ -26,6 +30,15 @@ def letters(text: str) -> bytes:
     return NO_LETTERS.sub(" ", text.lower()).encode()
 
 
+def first_by_hash(rows: DataFrame, texts_per_language: int, id_col: str, lang_col: str) -> DataFrame:
+    """``id``, ``lang`` and place of each language's rows with the smallest hashed ids."""
+    by_hash = Window.partitionBy("lang").orderBy("key", "id")
+    return (
+        rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("key"))
+        .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= texts_per_language)
+    )
+
+
 def sample_dictionaries(
     labelled: DataFrame, texts_per_language: int = 200, dictionary_bytes: int = 120_000,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -36,13 +49,8 @@ def sample_dictionaries(
     text or id are not used. Ids are chosen first, so that only the sample's
     texts are read; partial ranks keep a language's rows from meeting in one task.
     """
-    by_hash = Window.partitionBy("lang").orderBy("key", "id")
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
-    chosen = (
-        rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("key"))
-        .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= texts_per_language)
-    )
-    nth = {(r.id, r.lang): r.nth for r in chosen.collect()}
+    nth = {(r.id, r.lang): r.nth for r in first_by_hash(rows, texts_per_language, id_col, lang_col).collect()}
     ids = list({i for i, _ in nth})
     texts = (
         rows.where(F.col(id_col).isin(ids))
@@ -67,21 +75,71 @@ def compressors(dictionaries: dict[str, bytes], level: int) -> list[zstandard.Zs
     return found
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], levels: tuple[int, int] = (5, 12), least_margin: float = 0.001) -> Column:
+def usual_margins(
+    labelled: DataFrame, dictionaries: dict[str, bytes], level: int = 12, texts_per_language: int = 100, least_pieces: int = 20,
+    id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+) -> dict[int, float]:
+    """The median margin of labelled texts over the next language, by the number of bits of their length in bytes.
+
+    Beginnings of several lengths are taken from a bounded sample of texts,
+    which should not be in the dictionaries. A margin is a share of the size
+    under the text's own language. Lengths with few examples are left out.
+    """
+    languages = sorted(dictionaries)
+    rows = labelled.where(F.col(lang_col).isin(languages) & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
+    ids = [r.id for r in first_by_hash(rows, texts_per_language, id_col, lang_col).select("id").distinct().collect()] if len(languages) > 1 else []
+    if not ids:
+        return {}
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        looks = compressors(dictionaries, level)
+        for batch in batches:
+            found = []
+            for text, lang in zip(batch["text"], batch["lang"]):
+                raw, size = letters(text), 24
+                while size <= len(raw):
+                    sizes = [len(c.compress(raw[:size])) for c in looks]
+                    own = sizes.pop(languages.index(lang))
+                    found.append((size.bit_length(), (min(sizes) - own) / own))
+                    size *= 2
+            yield pd.DataFrame(found, columns=["bits", "margin"])
+
+    margins = (
+        rows.where(F.col(id_col).isin(ids)).select(F.substring(text_col, 1, 100_000).alias("text"), F.col(lang_col).alias("lang"))
+        .mapInPandas(measure, "bits int, margin double").groupBy("bits").agg(F.median("margin").alias("margin"), F.count("*").alias("n"))
+    )
+    return {r.bits: r.margin for r in margins.where(F.col("n") >= least_pieces).collect()}
+
+
+def identify(
+    text: Column, dictionaries: dict[str, bytes], levels: tuple[int, int] = (5, 12), margins: dict[int, float] | None = None,
+) -> Column:
     """A struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for a text column.
 
     Texts are compressed at the first level and, where the runner-up is larger
-    by less than ``least_margin`` of the smallest size, again at the second; a
-    margin that stays so narrow rejects the text. ``score`` falls to one half
+    by less than ``NARROW`` of the usual margin for the text's length, again at
+    the second; a margin that stays so narrow rejects the text, and so do
+    halves that clearly belong to different languages. ``margins`` are
+    those of ``usual_margins``, by default 0.2. ``score`` falls to one half
     as the runner-up comes equal. A null text or one without letters is ``und``
     with score 0 and rejected; so is every text if there are no dictionaries.
     Equal sizes go to the first language in code-point order.
     """
     languages = sorted(dictionaries)
+    margins = margins or {0: 0.2}
+    bits = sorted(margins)
 
     @F.pandas_udf("lang string, score double, rejected boolean")
     def by_size(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        looks = [compressors(dictionaries, level) for level in levels]
+        quick, thorough = [compressors(dictionaries, level) for level in levels]
+
+        def narrow(length: int) -> float:
+            usual = margins[bits[max(0, bisect_right(bits, length.bit_length()) - 1)]]
+            return max(NARROW * usual, 0.001)  # equal sizes are always too near
+
+        def lead(sizes: list[int]) -> tuple[float, int]:
+            (best, i), (second, _) = sorted((size, i) for i, size in enumerate(sizes))[:2]
+            return (second - best) / best, i
 
         def decide(one: str | None) -> tuple[str, float, bool]:
             raw = letters(one or "")
@@ -89,12 +147,15 @@ def identify(text: Column, dictionaries: dict[str, bytes], levels: tuple[int, in
                 return UNDETERMINED, 0.0, True
             if len(languages) == 1:
                 return languages[0], 1.0, False
-            for look in looks:
-                (best, i), (second, _) = sorted((len(c.compress(raw)), i) for i, c in enumerate(look))[:2]
-                margin = (second - best) / best
-                if margin >= least_margin:
-                    break
-            return languages[i], 1.0 - 0.5 * 2.0 ** (-100.0 * margin), margin < least_margin
+            half = len(raw) // 2 if len(raw) >= HALVED else len(raw)
+            parts = [part for part in (raw[:half], raw[half:]) if part]
+            sizes = [[len(c.compress(part)) for c in quick] for part in parts]
+            leads = [(*lead(own), narrow(len(part))) for own, part in zip(sizes, parts)]
+            mixed = len({i for margin, i, least in leads if margin >= least}) > 1
+            margin, i = lead([sum(own) for own in zip(*sizes)])
+            if margin < narrow(len(raw)) and not mixed:
+                margin, i = lead([len(c.compress(raw)) for c in thorough])
+            return languages[i], 1.0 - 0.5 * 2.0 ** (-100.0 * margin), mixed or margin < narrow(len(raw))
 
         for texts in batches:
             yield pd.DataFrame([decide(one) for one in texts], columns=["lang", "score", "rejected"])
@@ -107,19 +168,30 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
+def for_margins(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of the documents that margins are learned from, and dictionaries are not."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 1
+
+
 def learn(docs: DataFrame) -> dict[str, bytes]:
-    """Dictionaries from the documents that are not held out."""
-    return sample_dictionaries(docs.where(~held_out()))
+    """Dictionaries from the documents that are neither held out nor kept for margins."""
+    return sample_dictionaries(docs.where(~held_out() & ~for_margins()))
+
+
+def learned_identity(docs: DataFrame) -> Column:
+    """``identify`` for the texts of ``docs``, with dictionaries and margins learned from them."""
+    dictionaries = learn(docs)
+    return identify(F.col("text"), dictionaries, margins=usual_margins(docs.where(for_margins()), dictionaries))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; held-out documents measure its accuracy."""
     docs = read_documents(spark, tables_dir, "doc_id", "text", "lang")
-    found = docs.select("doc_id", held_out().alias("held_out"), identify(F.col("text"), learn(docs)).alias("found"))
+    found = docs.select("doc_id", held_out().alias("held_out"), learned_identity(docs).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
 def identified(docs: DataFrame) -> DataFrame:
     """The documents whose language is clear, ``lang`` set to it."""
-    found = docs.withColumn("lang", identify(F.col("text"), learn(docs)))
+    found = docs.withColumn("lang", learned_identity(docs))
     return found.where(~F.col("lang.rejected")).withColumn("lang", F.col("lang.lang"))

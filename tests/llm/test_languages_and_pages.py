@@ -26,6 +26,22 @@ def test_texts_without_letters_are_undetermined(spark):
     assert all(r.x.lang == "und" for r in docs.select(language_id.identify(docs.text, {}).alias("x")).collect())
 
 
+def test_mixed_and_unknown_languages_are_rejected(spark, tables_dir):
+    """Mixed texts are halves of two documents; the unknown language is made up by exchanging letters."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    by_lang: dict[str, list[list[str]]] = {}
+    for r in docs.where(language_id.held_out()).orderBy("doc_id").collect():
+        if len((r.text or "").split()) >= 80:
+            by_lang.setdefault(r.lang, []).append(r.text.split())
+    exchanged = str.maketrans("abcdefghijklmnopqrstuvwxyz", "qzjxkvbwpygfmucldhrsnioeat")
+    rows = [("clean", " ".join(w[:80])) for texts in by_lang.values() for w in texts]
+    rows += [("mixed", " ".join(a[:40] + b[:40])) for x in by_lang for y in by_lang if x < y for a, b in zip(by_lang[x], by_lang[y])]
+    rows += [("unknown", " ".join(w[:80]).lower().translate(exchanged)) for w in by_lang["en"]]
+    found = spark.createDataFrame(rows, "kind string, text string").select("kind", language_id.learned_identity(docs).alias("x")).collect()
+    share = {k: sum(r.x.rejected for r in found if r.kind == k) / sum(r.kind == k for r in found) for k in ("clean", "mixed", "unknown")}
+    assert share["clean"] <= 0.08 and share["mixed"] >= 0.75 and share["unknown"] >= 0.95, share
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     assert language_id.learn(spark.createDataFrame([], "doc_id long, text string, lang string")) == {}
 
