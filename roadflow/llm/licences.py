@@ -1,9 +1,9 @@
 """Licence notices in texts, found through a positional index of rare words.
 
 The rarest words of every template are looked up in a text. Each occurrence
-says where the template would begin; template and text are then compared word
-by word at these relative positions. A notice counts if enough of its words
-stand in place and none of its key phrase is missing.
+says where the template would begin; the words that template and text have in
+common, in order and near these places, are then counted. A notice counts if
+enough of its words are there and none of its key phrase is missing.
 """
 
 from __future__ import annotations
@@ -31,19 +31,35 @@ PHRASES = {
 
 # Label, notice, and the part of it that must be there word for word.
 NOTICES = [
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation", "gnu affero general public license"),
+    ("agpl-3.0", "this work is licensed under the gnu affero general public license version 3", "affero general public license version 3"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation", "gnu lesser general public license"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu library general public license as published by the free software foundation", "gnu library general public license"),
+    ("lgpl-3.0", "this work is licensed under the gnu lesser general public license version 3", "lesser general public license version 3"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0", "cc by nc nd"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0", "cc by nc sa"),
     ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "not use this file except in compliance"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "in source and binary forms"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "any person or organization obtaining a copy"),
+    ("boost", "distributed under the boost software license version 1 0", "boost software license"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", "waived all copyright and related or neighboring rights"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "redistribute it and or modify it"),
     ("gpl-3.0", "this work is licensed under the gnu general public license version 3", "general public license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "free of charge to any person obtaining a copy"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
 ]
 
+# Notices that contain the words of another one, which doesn't count in the same place; they stand before it.
+INSTEAD_OF = {"agpl": "gpl", "lgpl": "gpl", "agpl-3.0": "gpl-3.0", "lgpl-3.0": "gpl-3.0", "cc-by-nc-nd": "cc-by-nc", "cc-by-nc-sa": "cc-by-nc"}
+SLACK = 3  # words by which parts of a notice may be shifted
+
 
 class Template(NamedTuple):
     label: str
@@ -53,6 +69,18 @@ class Template(NamedTuple):
     base: bool
 
 
+def common_words(equal: np.ndarray) -> np.ndarray:
+    """The most words in order that each text shares with a template; ``equal`` is by text, shift and template word."""
+    n, shifts, length = equal.shape
+    best = np.zeros((n, shifts + 1), np.int64)
+    for j in range(length):
+        # A template word is matched in its place or left out; words of the text may be passed over.
+        best[:, :-1] = np.maximum(best[:, :-1] + equal[:, :, j], best[:, 1:])
+        best[:, :-1] = np.maximum.accumulate(best[:, :-1], 1)
+        best[:, -1] = 0
+    return best[:, :-1].max(1)
+
+
 class Index:
     """Templates with their rarest words by inverse frequency over all templates."""
 
@@ -78,18 +106,27 @@ class Index:
         words, rows = self.hash(texts.data, starts, ends), texts.row_of(starts)
         first = np.searchsorted(rows, np.arange(len(texts) + 1))
         hits = np.flatnonzero(self.rare[np.minimum(np.searchsorted(self.rare, words), len(self.rare) - 1)] == words)
-        found = []
+        found, taken = [], {}
         for t in self.templates:
-            begin = np.unique(np.concatenate([hits[words[hits] == t.words[i]] - i for i in t.anchors]))
-            # A start belongs to the text of the key phrase; words beyond the text's ends don't match.
-            key = begin + t.key.start
-            begin = begin[(key >= 0) & (key + len(t.key) <= len(words))]
-            row = rows[begin + t.key.start]
-            at = begin[:, None] + np.arange(len(t.words))
-            inside = (at >= first[row][:, None]) & (at < first[row + 1][:, None])
-            equal = inside & (words[np.where(inside, at, 0)] == t.words)
-            share = equal.mean(1) if len(begin) else np.zeros(0)
-            good = equal[:, t.key.start:t.key.stop].all(1) & (share >= (1.0 if t.base else least_share))
+            anchors = [(hits[words[hits] == t.words[i]], i) for i in t.anchors]
+            # A start belongs to the text of its rare word; words beyond the text's ends don't match.
+            begin, row = np.unique(np.concatenate([(at - i, rows[at]) for at, i in anchors], 1), axis=1)
+            if t.label in taken and not t.base:
+                others = np.sort(np.concatenate(taken[t.label]))
+                free = np.searchsorted(others, begin - 2 * SLACK) == np.searchsorted(others, begin + 2 * SLACK, "right")
+                begin, row = begin[free], row[free]
+            shifts = np.arange(1) if t.base else np.arange(-SLACK, SLACK + 1)
+            key = begin[:, None, None] + shifts[:, None] + np.arange(t.key.start, t.key.stop)
+            same = lambda at, row, part: (
+                (inside := (at >= first[row][:, None, None]) & (at < first[row + 1][:, None, None])) & (words[np.where(inside, at, 0)] == part)
+                if len(at) else np.zeros(at.shape, bool))
+            whole = same(key, row, t.words[t.key.start:t.key.stop]).all(2).any(1)
+            begin, row = begin[whole], row[whole]
+            equal = same(begin[:, None, None] + shifts[:, None] + np.arange(len(t.words)), row, t.words)
+            share = common_words(equal) / len(t.words)
+            good = share >= (1.0 if t.base else least_share)
+            if t.label in INSTEAD_OF:
+                taken.setdefault(INSTEAD_OF[t.label], []).append(begin[good])
             found.append((t, row[good], begin[good] - first[row[good]], share[good]))
         return first, found
 

@@ -167,6 +167,22 @@ def test_a_reworded_notice_is_found_unless_its_key_phrase_is_missing(spark):
     assert found[1].labels == "mit" and found[1].score > 0.9 and found[2].labels == ""
 
 
+def test_standard_notices_with_inserted_words(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and all associated documentation files"
+    want = {
+        gnu.format("Lesser "): "lgpl", gnu.format("Affero "): "agpl", gnu.format(""): "gpl", gnu.format("").replace("free software:", "free and open software:"): "gpl",
+        mit: "mit", "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "cc0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": "epl",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software.": "zlib",
+        "This work is licensed under the GNU Lesser General Public License version 3": "lgpl-3.0",
+    }
+    found = by_id(licences.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(want))] == list(want.values())
+
+
 def test_quality_rules(docs, empty, texts, spark):
     found = by_id(quality.judge(docs))
     assert set(found) == set(texts)
