@@ -63,7 +63,7 @@ class Pieces:
         # Merging fills long runs of marks from the left, one longest piece after the other.
         space = np.flatnonzero(data == 32)
         if len(space):
-            first = np.flatnonzero(np.diff(space, prepend=-2) != 1)
+            first = np.flatnonzero((np.diff(space, prepend=-2) != 1) | np.isin(space, texts.offsets))
             nth = np.arange(len(space)) - np.repeat(first, np.diff(first, append=len(space)))
             cut[space[nth % LONGEST_MARKS == 0]] |= nth[nth % LONGEST_MARKS == 0] > 0
         return np.flatnonzero(cut)

@@ -234,3 +234,11 @@ def test_word_targets_stop_at_their_bound():
 def test_budgets_whose_products_pass_64_bits():
     take = mixing.fit_budget(np.array([200_000, 100_000]), np.array([10_000_000, 10_000_000]), 1_500_000_000_000)
     assert take.tolist() == [5_000_000, 5_000_000]
+
+
+def test_token_counts_do_not_depend_on_the_text_before():
+    model = read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["ends in spaces     ", "            return 1"] + [" " * a + "x" + " " * b for a in range(0, 40, 3) for b in range(0, 40, 7)] + ["     ", " " * 33]
+    import pyarrow as pa
+    assert token_counts.PairMerger(model)(pa.array(texts)).tolist() == [len(library.encode(t)) for t in texts]
