@@ -12,4 +12,4 @@ expressions, MLlib and Structured Streaming, so the same code runs on a
 laptop and on a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import utc_date, week_start
+from roadflow.operators.numbering import numbered
 from roadflow.schema import BUCKETS
 
 
@@ -61,12 +62,12 @@ def first_in_order(df: DataFrame, order: list[str], n: int) -> DataFrame:
 def key_ranking(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Mean of ``value`` and row count per key, with 1-based position by mean (highest first).
 
-    Ties go to the smaller key; keys without a value come last. The ranking
-    window runs over the per-key aggregate, one row per key.
+    Ties go to the smaller key; keys without a value come last. Keys are
+    averaged first, so only one row per key is sorted.
     """
     per_key = df.groupBy(key).agg(F.avg(value).alias(out), F.count(F.lit(1)).alias("readings"))
-    w = Window.orderBy(F.col(out).desc_nulls_last(), F.col(key).asc())
-    return per_key.withColumn("position", F.row_number().over(w))
+    ranked = numbered(per_key, [F.col(out).desc_nulls_last(), F.col(key).asc()])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def absolute_errors(df: DataFrame, buckets: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ missing values, and shortens the two combined direction names.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,8 @@ from roadflow.functions.buckets import bucket_for_hour
 from roadflow.functions.calendar import calendar_features as add_calendar
 from roadflow.operators import aggregates, cleaning, encoding, profiling
 from roadflow.schema import BUCKETS, FEATURES, HOURLY_COLUMNS, TRAFFIC_COUNTS
-from roadflow.session import input_tag, work_path
-from roadflow.sources.storage import table_exists, write_table
+from roadflow.session import input_root
+from roadflow.sources.storage import files_version, table_exists, write_table
 from roadflow.sources.tables import read_table, table_path
 
 # The two combined-direction names of the count file and their short forms.
@@ -83,23 +82,14 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 _FITTED: dict[tuple, cleaning.ZScoreStats] = {}
 
 
-def _input_identity(spark: SparkSession, path: str) -> tuple:
-    """One row that changes with the path, size or modification time of any input file."""
-    files = spark.read.format("binaryFile").load(path)
-    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
-    return (path, *files.agg(F.count(F.lit(1)), F.sum(mark)).first())
-
-
 def counts_version(spark: SparkSession, tables_dir: str) -> str:
     """A short name for the present state of the count file, to keep what is derived from it apart."""
-    identity = _input_identity(spark, table_path(tables_dir, "traffic_counts"))
-    return hashlib.sha1(repr(identity).encode()).hexdigest()[:12]
+    return files_version(spark, table_path(tables_dir, "traffic_counts"))
 
 
 def fitted_stats(spark: SparkSession, tables_dir: str, require_date: bool) -> cleaning.ZScoreStats:
     """Outlier statistics of the count rows of ``tables_dir`` (those with a valid date if asked)."""
-    path = table_path(tables_dir, "traffic_counts")
-    key = (require_date, _input_identity(spark, path))
+    key = (require_date, counts_version(spark, tables_dir))
     if key not in _FITTED:
         _FITTED[key] = cleaning.fit_zscore(cleaning.complete_bucket_rows(_counts(spark, tables_dir), require_date))
     return _FITTED[key]
@@ -107,7 +97,7 @@ def fitted_stats(spark: SparkSession, tables_dir: str, require_date: bool) -> cl
 
 def _derived(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     """A table derived from the count file, written once per set of input files and read back."""
-    path = work_path(spark, "roadflow", input_tag(tables_dir), "derived", f"{name}-{counts_version(spark, tables_dir)}")
+    path = input_root(spark, tables_dir, "derived", f"{name}-{counts_version(spark, tables_dir)}")
     if not table_exists(spark, path):
         write_table(build(), path)
     return spark.read.parquet(path)

@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from roadflow.functions.buckets import hour_to_bucket as bucket_of_hour
 from roadflow.functions.calendar import utc_date
 from roadflow.operators import cleaning, encoding, forests, profiling
+from roadflow.operators.numbering import numbered
 from roadflow.plans import counts
 from roadflow.plans.messages import JSON_TOPIC, RECORD_KEY, decode_json_records, distinct_records, ok_readings
 from roadflow.schema import BUCKETS, BUS_RECORDS, FEATURES, HOURLY_COLUMNS, TARGETS, TRAFFIC_COUNTS, WAREHOUSE_COLUMNS
-from roadflow.session import input_tag, work_path
+from roadflow.session import input_root
 from roadflow.sources.model_store import load_model_set, save_model, save_model_set
 from roadflow.sources.storage import table_exists, write_table
 from roadflow.sources.tables import read_table, table_path
@@ -87,21 +88,37 @@ def training_rows(kept: DataFrame, frequencies: DataFrame) -> DataFrame:
     return rows.select(*TRAINING_COLUMNS)
 
 
+FILE_ROWS = 1 << 40  # more than one file holds
+
+
+def with_row_keys(raw: DataFrame, files_path: str) -> DataFrame:
+    """Rows of Parquet files with a unique ``row_key``: the number of their file and their place in it.
+
+    Files are numbered by their full path and listed at ``files_path``. Neither
+    number changes with the way files are packed into partitions.
+    """
+    spark = raw.sparkSession
+    files = raw.select(F.col("_metadata.file_path").alias("file")).distinct()
+    write_table(numbered(files, [F.col("file")], "file_number"), files_path)
+    # Read back, so that the planner knows how small the list is.
+    files = spark.read.parquet(files_path)
+    placed = raw.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("__index"))
+    return placed.join(files, "file").withColumn("row_key", F.col("file_number") * FILE_ROWS + F.col("__index")).drop("file", "file_number", "__index")
+
+
 def run_build_training_table(spark: SparkSession, counts_path: str, out_dir: str) -> None:
     """Job: raw count file -> training table, quarantine, bucket statistics and station frequencies.
 
     Writes, replacing earlier output: ``count_rows`` (every row with its
     reason, partitioned by reason; the partitions other than 'kept' are the
-    quarantine), ``bucket_stats``, ``station_frequencies`` and
+    quarantine), ``count_files``, ``bucket_stats``, ``station_frequencies`` and
     ``training_table``. The raw file is read with its declared schema.
     """
     raw = spark.read.schema(TRAFFIC_COUNTS).parquet(counts_path)
-    # A row's place in its file doesn't change with the way files are packed into partitions.
-    raw = raw.withColumn("row_key", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     stats = cleaning.fit_zscore(cleaning.complete_bucket_rows(raw, require_date=True))
     write_table(spark.createDataFrame(stats.as_rows(), "bucket string, mean double, std double"),
                 f"{out_dir}/bucket_stats")
-    write_table(classify_count_rows(raw, stats), f"{out_dir}/count_rows", ["reason"])
+    write_table(classify_count_rows(with_row_keys(raw, f"{out_dir}/count_files"), stats), f"{out_dir}/count_rows", ["reason"])
     kept = spark.read.parquet(f"{out_dir}/count_rows").where(F.col("reason") == KEPT)
     # The frequency table is written before it is joined back, so the planner
     # sees its real size and broadcasts it when small instead of shuffling
@@ -116,11 +133,6 @@ def read_training_table(spark: SparkSession, training_dir: str) -> DataFrame:
     return spark.read.schema(TRAINING_TABLE).parquet(f"{training_dir}/training_table")
 
 
-def input_root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A folder under the shared work folder kept apart for one input folder."""
-    return work_path(spark, "roadflow", input_tag(tables_dir), *parts)
-
-
 def trained_root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A folder for what depends on the count file; a changed file gets a new one, so nothing stale is read."""
     return input_root(spark, tables_dir, f"counts-{counts.counts_version(spark, tables_dir)}", *parts)

@@ -8,11 +8,15 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from roadflow import __version__
+
 # Settings every roadflow job relies on: adaptive execution re-plans joins
 # from runtime sizes (a small side becomes a broadcast only once its real size
 # is known) and splits skewed shuffle partitions; all times are UTC.
@@ -37,23 +41,21 @@ def build_session(app_name: str = "roadflow", master: str | None = None, conf: d
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables, models and checkpoints.
+    """The shared folder for tables, models and checkpoints, the same in every session of a cluster.
 
-    Taken from the session's checkpoint directory. A local session without
-    one gets a fresh private folder; any other session must name one.
+    It is the folder that ``spark.checkpoint.dir`` names, so streams resume and
+    stored tables are found again in a later session. Without the setting, the
+    checkpoint directory set on the context counts, and a local session that has
+    none gets a fresh private folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running roadflow jobs")
-    return sc.getCheckpointDir().rstrip("/")
+    if not sc.getCheckpointDir():
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running roadflow jobs")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="roadflow-"))
+    # Spark itself keeps a new subfolder for each application there.
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -64,3 +66,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def input_tag(path: str) -> str:
     """A short stable tag for an input folder, to keep its derived tables apart."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+@functools.cache
+def code_version() -> str:
+    """The library's version and a digest of its code, so that no changed code reads what older code has derived."""
+    digest = hashlib.sha1()
+    for path in sorted(Path(__file__).parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return f"{__version__}-{digest.hexdigest()[:12]}"
+
+
+def input_root(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder for what this state of the library derives from one input folder."""
+    return work_path(spark, f"roadflow-{code_version()}", input_tag(tables_dir), *parts)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -21,3 +24,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A short name for the present state of the files at ``path``: their names, sizes and modification times."""
+    files = spark.read.format("binaryFile").load(path)
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    state = (path, *files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+    return hashlib.sha1(repr(state).encode()).hexdigest()[:12]

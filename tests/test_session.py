@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import subprocess
+import sys
+
 from roadflow.session import input_tag, work_path, work_root
 
 
-def test_work_root_is_the_checkpoint_directory(spark):
+def test_work_root_is_the_configured_folder(spark):
     root = work_root(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    assert root == (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
     assert work_path(spark, "a", "b") == f"{root}/a/b"
 
 
 def test_input_tags_are_stable_and_distinct():
     assert input_tag("/data/x") == input_tag("/data/x/")
     assert input_tag("/data/x") != input_tag("/data/y")
+
+
+SIGNALS_IN_A_SESSION_OF_ITS_OWN = """
+import sys
+from roadflow.plans import streams
+from roadflow.session import build_session
+spark = build_session(master="local[2]", conf={"spark.checkpoint.dir": sys.argv[1], "spark.sql.shuffle.partitions": "2"})
+print(streams.stream_signal_control(spark, sys.argv[2]).count())
+"""
+
+
+def test_streams_resume_in_a_later_session(small_dir, tmp_path):
+    def run() -> tuple[int, int]:
+        env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+        out = subprocess.run([sys.executable, "-c", SIGNALS_IN_A_SESSION_OF_ITS_OWN, str(tmp_path), small_dir], env=env, capture_output=True, text=True, check=True)
+        batches = glob.glob(f"{tmp_path}/roadflow-*/**/commits/[0-9]*", recursive=True)
+        return int(out.stdout.split()[-1]), len(batches)
+
+    first, second = run(), run()
+    assert first == second and first[0] > 0 and first[1] > 0
