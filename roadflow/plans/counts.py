@@ -243,6 +243,23 @@ def volume_by_urban_interstate(spark: SparkSession, tables_dir: str) -> DataFram
     return profiling.group_means(rows, ["urban_interstate"], BUCKETS)
 
 
+def annual_average_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual average daily traffic per year and counted lane, whatever months and weekdays were counted most.
+
+    Daily volumes are averaged for each month and weekday, then over the
+    months of a weekday, then over the weekdays, each time without weights.
+    """
+    lane = ["year", "station_id", "direction_of_travel", "lane_of_travel"]
+    day = F.col("parsed_date")
+    # The six buckets are four-hour means, so a day's volume is four times their sum.
+    rows = _clean(spark, tables_dir).select(F.year(day).alias("year"), *lane[1:], F.month(day).alias("month"), F.weekday(day).alias("weekday"),
+                                            F.dayofmonth(day).alias("day"), (F.col("total_traffic") * 4).alias("volume"))
+    # A month holds a weekday five times at most, so the set of its days is small.
+    pairs = rows.groupBy(*lane, "month", "weekday").agg(F.avg("volume").alias("volume"), F.size(F.collect_set("day")).alias("days"))
+    weekdays = pairs.groupBy(*lane, "weekday").agg(F.avg("volume").alias("volume"), F.sum("days").alias("days"))
+    return weekdays.groupBy(*lane).agg(F.sum("days").alias("days"), F.avg("volume").alias("aadt"))
+
+
 def volume_weekday_distribution(spark: SparkSession, tables_dir: str, width: float = 50.0) -> DataFrame:
     """Row counts per weekday and early-morning volume band of ``width`` vehicles per hour."""
     band = (F.floor(F.col("1_to_4") / F.lit(width)) * F.lit(width)).cast("double")
@@ -425,6 +442,17 @@ ONE_HOT_ROAD_CLASS_SQL = "SELECT station_id, date, functional_classification, "
 VOLUME_BY_DIRECTION_SQL = f"""WITH {COUNT_ROWS_CTE}
 SELECT direction_of_travel_name, {_MEANS_SQL} FROM clean_rows GROUP BY direction_of_travel_name"""
 
+ANNUAL_AVERAGE_DAILY_TRAFFIC_SQL = f"""WITH {COUNT_ROWS_CTE},
+pairs AS (
+  SELECT year(parsed_date) AS year, station_id, direction_of_travel, lane_of_travel, month(parsed_date) AS m,
+         isodow(parsed_date) AS d, avg(4 * total_traffic) AS volume, count(DISTINCT parsed_date) AS days
+  FROM clean_rows GROUP BY ALL),
+weekdays AS (
+  SELECT year, station_id, direction_of_travel, lane_of_travel, d, avg(volume) AS volume, sum(days) AS days
+  FROM pairs GROUP BY ALL)
+SELECT year, station_id, direction_of_travel, lane_of_travel, CAST(sum(days) AS BIGINT) AS days, avg(volume) AS aadt
+FROM weekdays GROUP BY ALL"""
+
 STATION_VOLUME_PROFILE_SQL = f"""WITH {COUNT_ROWS_CTE},
 sites AS (SELECT DISTINCT station_id, latitude, longitude, station_location FROM stations
           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND station_location IS NOT NULL),

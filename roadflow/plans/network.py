@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.signals import congestion_band as band_of
 from roadflow.functions.signals import signal_seconds
 from roadflow.operators import network as net
+from roadflow.operators.routing import reroute, road_links
 from roadflow.sources.tables import read_table
 
 
@@ -41,6 +42,13 @@ def trip_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net.trip_positions(_t(spark, tables_dir, "trips"), _t(spark, tables_dir, "junctions"))
 
 
+def reroute_trips(spark: SparkSession, tables_dir: str, most_congestion: float = 0.7) -> DataFrame:
+    """Every trip's shortest length, and its shortest route around junctions above ``most_congestion``."""
+    junctions = _t(spark, tables_dir, "junctions")
+    congested = current_junction_status(spark, tables_dir).where(F.col("congestion") > most_congestion)
+    return reroute(_t(spark, tables_dir, "trips"), road_links(_t(spark, tables_dir, "road_edges"), junctions), junctions, congested)
+
+
 def _distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Rows sharing an obs_id are copies, so any one of them stands for all.
     return _t(spark, tables_dir, "junction_observations").dropDuplicates(["obs_id"])

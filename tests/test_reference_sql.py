@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from roadflow.plans import counts, messages, network, stations, warehouse
+from roadflow.plans import counts, messages, network, stations, streams, warehouse
 from tests.conftest import assert_same_rows
 
 PAIRS = [
+    (counts.annual_average_daily_traffic, counts.ANNUAL_AVERAGE_DAILY_TRAFFIC_SQL),
+    (streams.stream_congestion_history, streams.STREAM_CONGESTION_HISTORY_SQL),
     (counts.station_volume_profile, counts.STATION_VOLUME_PROFILE_SQL),
     (counts.null_profile, counts.NULL_PROFILE_SQL),
     (counts.drop_empty_columns, counts.DROP_EMPTY_COLUMNS_SQL),
