@@ -3,7 +3,8 @@
 Every string of ``length`` bytes starts a suffix; two are equal if the suffixes
 share that prefix. Suffixes are dealt out by the smallest hash of the short
 strings in their prefix, which equal prefixes have in common and neighbouring
-suffixes mostly share, so that they travel together as one piece of text. Each
+suffixes mostly share, so that they travel together as one piece of text. Keys
+are compared first, and only pieces whose key occurs again send their text. Each
 part of the corpus is then sorted deep-shallow: multikey sorting on the first
 bytes, and blind tries for the groups that still agree after those.
 """
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,11 +147,18 @@ def _joined(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nd
     return ids[first], start[first], np.append(reach[first[1:] - 1], reach[-1]) - text[first]
 
 
-def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """``id``, ``start`` and ``stop`` of bytes in strings of ``length`` bytes that start earlier too; ranges may overlap."""
+def _by_part(part: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that some of ``rows`` belong to, with those rows."""
+    rows = rows[np.argsort(part[rows], kind="stable")]
+    first = np.flatnonzero(np.diff(part[rows], prepend=-1))
+    return zip(part[rows[first]].tolist(), np.split(rows, first[1:]))
+
+
+def shared_pieces(docs: DataFrame, length: int, parts: int) -> DataFrame:
+    """The pieces whose key occurs more than once, as one list for each ``id``; only keys and places are shuffled."""
     kind = docs.schema["id"].dataType.simpleString()
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans, pack = SpanHash(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             all_ids = batch.column(0).to_numpy()
@@ -158,21 +167,52 @@ def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 if not len(key):
                     continue
                 row = texts.row_of(start)
-                ids, offset, size = all_ids[texts.first + row], start - texts.offsets[row], count + length - 1
+                columns = key, all_ids[texts.first + row], start - texts.offsets[row], count.astype(np.int32), self_same
+                dealt = [(p, pack.compress(pickle.dumps([c[rows] for c in columns], 5))) for p, rows in _by_part((key % np.uint64(parts)).astype(np.int64), np.arange(len(key)))]
+                targets, blobs = zip(*dealt)
+                yield pa.RecordBatch.from_arrays([pa.array(targets, pa.int32()), pa.array(blobs, pa.binary())], ["part", "keys"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor()
+        key, *places, self_same = (np.concatenate(x) for x in zip(*(pickle.loads(unpack.decompress(blob.as_py())) for blob in group.column("keys"))))
+        _, which, often = np.unique(key, return_inverse=True, return_counts=True)
+        goes = (often[which] > 1) | self_same
+        return pa.table([key[goes].view(np.int64), *[p[goes] for p in places], self_same[goes]], ["key", "id", "offset", "count", "self_same"])
+
+    marked = docs.select("id", "text").mapInArrow(mark, "part int, keys binary").groupBy("part").applyInArrow(
+        meet, f"key long, id {kind}, offset long, count int, self_same boolean")
+    return marked.groupBy("id").agg(F.collect_list(F.struct("key", "offset", "count", "self_same")).alias("pieces"))
+
+
+def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
+    """``id``, ``start`` and ``stop`` of bytes in strings of ``length`` bytes that start earlier too; ranges may overlap."""
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans, pack = SpanHash(), zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            all_ids, lists = batch.column(0).to_numpy(), batch.column(2)
+            for texts in texts_of(batch.column(1)):
+                told = lists.slice(texts.first, len(texts))
+                key, offset, count, self_same = (c.to_numpy(zero_copy_only=False) for c in told.flatten().flatten())
+                row = np.repeat(np.arange(len(texts)), pc.list_value_length(told).to_numpy(zero_copy_only=False))
+                start, size = texts.offsets[row] + offset, count.astype(np.int64) + length - 1
+                # Rows that repeat an id are told each other's pieces, which may lie beyond their text.
+                fits = start + size <= texts.offsets[row + 1]
+                key, offset, count, self_same, row, start, size = (c[fits] for c in (key.view(np.uint64), offset, count, self_same, row, start, size))
+                if not len(key):
+                    continue
+                ids = all_ids[texts.first + row]
                 # Of equal pieces only the first goes on, so that many copies of a text don't meet in one task.
                 copy = later_copies(spans(texts.data, start, start + size), ids, offset)
                 known = _joined(ids[copy], offset[copy], (offset + size)[copy])
-                part, known_part = (key % np.uint64(parts)).astype(np.int64), known[0] % parts
-                goes = np.flatnonzero(~copy)
-                goes = goes[np.argsort(part[goes], kind="stable")]
-                blobs, targets = [], np.union1d(part[goes], known_part)
-                ends = np.searchsorted(part[goes], targets, "right")
-                for p, a, b in zip(targets, np.searchsorted(part[goes], targets), ends):
-                    own, told = goes[a:b], known_part == p
+                known_part, blobs = known[0] % parts, {}
+                groups = dict(_by_part((key % np.uint64(parts)).astype(np.int64), np.flatnonzero(~copy)))
+                for p in groups.keys() | set(known_part.tolist()):
+                    own, other = groups.get(p, np.zeros(0, np.int64)), known_part == p
                     text = texts.data[_laid_out(start[own], size[own])]
-                    blobs.append(pack.compress(pickle.dumps((
-                        key[own], ids[own], offset[own], count[own].astype(np.int32), self_same[own], text, *[x[told] for x in known]), 5)))
-                yield pa.RecordBatch.from_arrays([pa.array(targets, pa.int32()), pa.array(blobs, pa.binary())], ["part", "pieces"])
+                    blobs[p] = pack.compress(pickle.dumps((key[own], ids[own], offset[own], count[own], self_same[own], text, *[x[other] for x in known]), 5))
+                yield pa.RecordBatch.from_arrays([pa.array(blobs.keys(), pa.int32()), pa.array(blobs.values(), pa.binary())], ["part", "pieces"])
 
     def find(group: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
@@ -196,7 +236,8 @@ def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
             out.append((ids[piece[hit]], place[hit], place[hit] + length))
         return pa.table(list(_joined(*[np.concatenate(x) for x in zip(*out)])), ["id", "start", "stop"])
 
-    dealt = docs.select("id", "text").mapInArrow(deal, "part int, pieces binary")
+    # Texts are shuffled by id in the same way as for the cut that follows, so Spark moves them once.
+    dealt = docs.join(shared_pieces(docs, length, parts), "id").select("id", "text", "pieces").mapInArrow(deal, "part int, pieces binary")
     return dealt.groupBy("part").applyInArrow(find, f"id {kind}, start long, stop long")
 
 
