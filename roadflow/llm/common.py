@@ -6,8 +6,10 @@ separator is an ASCII byte, so no multi-byte character is ever cut.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +35,36 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker lives on after its task, and the next one may need the room."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
+def freeing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a task, with all that it built released at the end."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
+def one_row_per_id(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with the first row, by its values, of each id that stands in several rows; rows without an id go.
+
+    Texts move only for the repeated ids, which are listed first.
+    """
+    docs = docs.where(F.col(id_col).isNotNull())
+    repeated = stage(docs.groupBy(id_col).count().where("count > 1").select(id_col), "repeated")
+    first = docs.join(repeated, id_col, "left_semi").groupBy(id_col).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row"))
+    return docs.join(repeated, id_col, "left_anti").select(docs.columns).union(first.select("row.*"))
+
+
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table, or some of its columns."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import read_documents
+from roadflow.llm.common import read_documents, release_memory
 
 UNDETERMINED = "und"
 HALVED = 128  # bytes from which the halves of a text are also judged by themselves
@@ -159,8 +159,11 @@ def identify(
 
         for texts in batches:
             yield pd.DataFrame([decide(one) for one in texts], columns=["lang", "score", "rejected"])
+        del quick, thorough
+        release_memory()
 
-    return by_size(text)
+    # Declared so, a filter on the result doesn't compress every text again.
+    return by_size.asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -8,7 +8,6 @@ independently and, being few, only once each.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 import numpy as np
@@ -83,14 +82,3 @@ def code_points(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     heads = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
     codes = np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     return codes, heads[np.concatenate(([0], np.cumsum(sizes)))]
-
-
-_CACHE: dict[tuple, object] = {}
-
-
-def once(kind: type, model: bytes, *args):
-    """One ``kind(model, ...)`` for each model and worker process."""
-    key = (kind.__name__, hashlib.sha1(model).digest(), *args)
-    if key not in _CACHE:
-        _CACHE[key] = kind(model, *args)
-    return _CACHE[key]

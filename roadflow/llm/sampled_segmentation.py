@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import Texts, mixed, read_documents, texts_of
-from roadflow.llm.pieces import MARK, Pieces, code_points, marked, once, read_model
+from roadflow.llm.common import Texts, freeing, mixed, read_documents, texts_of
+from roadflow.llm.pieces import MARK, Pieces, code_points, marked, read_model
 
 
 def uniform(*keys: np.ndarray | int) -> np.ndarray:
@@ -323,7 +323,7 @@ class Search:
 
 def sample_segmentations(
     docs: DataFrame, model: bytes, samples: int = 2, seed: int = 11, id_col: str = "doc_id", text_col: str = "text",
-    decoded: bool = False,
+    decoded: bool = False, copy: Column | None = None,
 ) -> DataFrame:
     """``samples`` distinct segmentations of every text, each a row.
 
@@ -333,14 +333,15 @@ def sample_segmentations(
     sample given the best value left out; estimates over the samples divide by
     that chance. The draw
     depends on ``seed`` and the id alone: rows with the same id and text get
-    the same rows, null ids share one draw. A text with fewer segmentations
+    the same rows, null ids share one draw. ``copy`` may number the rows of an id,
+    which then get draws of their own from the second on. A text with fewer segmentations
     gives all of them, a null or empty text none. With ``decoded``, ``text``
     follows: what the pieces decode to, without another pass over them.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = once(Sampler, model)
-        decoder = once(Decoder, model) if decoded else None
+        sampler = Sampler(model)
+        decoder = Decoder(model) if decoded else None
         # A few documents at a time, so that no copy of a whole batch is made on the way to its spans.
         for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             keys = batch.column(2).to_numpy().view(np.uint64)
@@ -358,14 +359,14 @@ def sample_segmentations(
                 if decoded:
                     columns.append(pa.array((decoder.text(x.tolist()) for x in pieces), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names)
-        # Workers live on after a task; the next one may belong to another job that needs the room.
-        sampler.lattices.clear()
-        pa.default_memory_pool().release_unused()
 
     names = [id_col, "sample", "pieces", "log_prob", "log_inclusion"] + ["text"] * decoded
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), id_col).alias("key")).mapInArrow(
-        encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double" + ", text string" * decoded)
+    key = F.xxhash64(F.lit(seed), id_col)
+    if copy is not None:
+        key = F.when(copy == 1, key).otherwise(F.xxhash64(F.lit(seed), id_col, copy))
+    return docs.select(id_col, F.col(text_col).alias("text"), key.alias("key")).mapInArrow(
+        freeing(encode), f"`{id_col}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
@@ -379,19 +380,19 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces_col: str = "pieces",
               for i, f in enumerate(encoded.schema.fields)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = once(Decoder, model)
+        decoder = Decoder(model)
         for batch in batches:
             columns = batch.columns
             columns[at] = pa.array(
                 (decoder.text(ids.values.to_pylist()) if ids.is_valid else None for ids in columns[at]), pa.string())
             yield pa.RecordBatch.from_arrays(columns, [text_col if i == at else n for i, n in enumerate(batch.schema.names)])
 
-    return encoded.mapInArrow(decode, ", ".join(fields))
+    return encoded.mapInArrow(freeing(decode), ", ".join(fields))
 
 
-def segment(docs: DataFrame) -> DataFrame:
+def segment(docs: DataFrame, copy: Column | None = None) -> DataFrame:
     """Two sampled segmentations of every document, with the length of the text that each decodes to."""
-    found = sample_segmentations(docs, read_model(), decoded=True)
+    found = sample_segmentations(docs, read_model(), decoded=True, copy=copy)
     return found.withColumn("n_chars", F.length("text").cast("long")).drop("text")
 
 

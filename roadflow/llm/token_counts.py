@@ -2,8 +2,8 @@
 
 The distinct spans of a run of texts are held as one ragged array of pieces.
 In every step each span merges its best-ranked pair, all spans at once, until
-no pair is left; the surviving pieces are the tokens. Counts are kept per
-worker, so that a word is merged once however often it occurs.
+no pair is left; the surviving pieces are the tokens. Counts are kept for
+the length of a task, so that a word is merged once however often it occurs.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import read_documents, texts_of
-from roadflow.llm.pieces import Pieces, code_points, marked, once, read_model
+from roadflow.llm.common import freeing, read_documents, texts_of
+from roadflow.llm.pieces import Pieces, code_points, marked, read_model
 
 NONE = np.iinfo(np.int32).max
 
@@ -125,7 +125,7 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = once(PairMerger, model)
+        merger = PairMerger(model)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(merger(batch.column(1)))], names)
 
@@ -133,7 +133,7 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     ids = docs.schema[id_col].dataType.simpleString()
     text = F.col(text_col)
     return docs.select(id_col, text.alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")).mapInArrow(
-        count, f"`{id_col}` {ids}, n_bytes long, n_tokens long")
+        freeing(count), f"`{id_col}` {ids}, n_bytes long, n_tokens long")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
