@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.session import work_root
+
 
 def recode_column(col: Column, mapping: dict[str, str]) -> Column:
     """Replace whole values listed in ``mapping``; others, and null, pass through."""
@@ -70,29 +72,39 @@ def value_frequencies(df: DataFrame, col: str, out: str | None = None) -> DataFr
             .agg(F.count(F.lit(1)).alias(out or f"{col}_freq")))
 
 
+def counted_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(``column``, ``value`` as text, ``rows``) for every non-null value of ``cols``, counted in one pass and kept as a checkpoint."""
+    work_root(df.sparkSession)  # checkpoints need a folder
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
+    return df.select(F.inline(cells)).where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+
+
 def frequency_encode(df: DataFrame, cols: list[str], suffix: str = "_freq",
                      frequencies: dict[str, DataFrame] | None = None, missing: int | None = None) -> DataFrame:
     """Add ``<col>_freq``: how many rows hold the row's value of ``col``; null stays null.
 
-    Frequencies are counted with a map-side combined aggregation and joined
-    back on the value, so a value held by a third of all rows costs no more
-    than any other. The count table has one row per distinct value. Joined
-    in the same plan as its source, the planner cannot know it is small; for
-    large inputs pass ``frequencies`` read back from a written table (as the
-    training job does), which the planner then broadcasts by its file size
-    when small and otherwise joins with skewed partitions split.
+    Values are counted in one pass over the rows, combined map-side, so a
+    value held by a third of all rows costs no more than any other. Rows
+    without a value are spread by their other columns before they meet the counts.
+
+    ``frequencies`` learned elsewhere may be passed, best read back from a
+    written table (as the training job does), which the planner then broadcasts
+    by its file size when small and otherwise joins with skewed partitions split.
     ``missing`` fills non-null values absent from supplied frequencies.
     """
+    given = frequencies or {}
+    own = [c for c in cols if c not in given]
+    counts = counted_values(df, own) if own else None
+    spread = F.concat(F.lit("\0"), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("string"))
     out = df
     for c in cols:
-        name = f"{c}{suffix}"
-        table = (frequencies or {}).get(c)
-        if table is None:
-            table = value_frequencies(df, c, name)
-        lookup = table.select(F.col(c).alias(f"__key_{c}"), F.col(name).alias(f"__val_{c}"))
-        out = out.join(lookup, out[c] == lookup[f"__key_{c}"], "left")
-        value = F.col(f"__val_{c}")
+        if c in given:
+            key, lookup = F.col(f"`{c}`"), given[c].select(F.col(c).alias("__value"), F.col(f"{c}{suffix}").alias("__rows"))
+        else:
+            key, lookup = F.coalesce(F.col(f"`{c}`").cast("string"), spread), counts.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("rows").alias("__rows"))
+        out = out.withColumn("__key", key).join(lookup, F.col("__key") == F.col("__value"), "left")
+        value = F.col("__rows")
         if missing is not None:
-            value = F.when(F.col(c).isNotNull(), F.coalesce(value, F.lit(missing)))
-        out = out.withColumn(name, value.cast("bigint")).drop(f"__key_{c}", f"__val_{c}")
+            value = F.when(F.col(f"`{c}`").isNotNull(), F.coalesce(value, F.lit(missing)))
+        out = out.withColumn(f"{c}{suffix}", value.cast("bigint")).drop("__key", "__value", "__rows")
     return out

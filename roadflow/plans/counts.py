@@ -125,32 +125,31 @@ def truncate_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.truncate_counts(raw)
 
 
+def _parsed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.complete_bucket_rows(_counts(spark, tables_dir).select(*ID_COLUMNS, *HOURLY_COLUMNS))
+
+
 def bucket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose 24 counts all parse, as six bucket means and total_traffic (any date).
 
-    Written once per input, like the cleaned rows.
+    Written once per input, like the cleaned rows, for reports that read them several times.
     """
-    def build() -> DataFrame:
-        raw = _counts(spark, tables_dir).select(*ID_COLUMNS, *HOURLY_COLUMNS)
-        return cleaning.complete_bucket_rows(raw)
-    return _derived(spark, tables_dir, "bucket_rows", build)
+    return _derived(spark, tables_dir, "bucket_rows", lambda: _parsed_buckets(spark, tables_dir))
 
 
 def bucket_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six four-hour mean volumes and the daily total of every fully parsable count row."""
-    return bucket_rows(spark, tables_dir)
+    return _parsed_buckets(spark, tables_dir)
 
 
 def zscore_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bucket value more than three population standard deviations from its bucket mean."""
-    rows = bucket_rows(spark, tables_dir)
-    return cleaning.zscore_flags(rows, fitted_stats(spark, tables_dir, require_date=False), ID_COLUMNS)
+    return cleaning.zscore_flags(_parsed_buckets(spark, tables_dir), fitted_stats(spark, tables_dir, require_date=False), ID_COLUMNS)
 
 
 def zscore_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bucket rows whose six values all lie within three standard deviations of their means."""
-    rows = bucket_rows(spark, tables_dir)
-    return cleaning.zscore_filter(rows, fitted_stats(spark, tables_dir, require_date=False))
+    return cleaning.zscore_filter(_parsed_buckets(spark, tables_dir), fitted_stats(spark, tables_dir, require_date=False))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
