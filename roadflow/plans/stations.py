@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.operators import cleaning, encoding
 from roadflow.schema import STATIONS
@@ -74,18 +75,6 @@ ONE_HOT_COLUMNS = ["calibration_of_weighing_system", "algorithm_of_vehicle_class
                    "direction_of_travel_name", "lane_of_travel_name", "functional_classification",
                    "method_of_traffic_volume_counting_name"]
 
-# Text columns dropped once encoded, besides the one-hot sources. The counting
-# method code goes too: its name is one-hot encoded.
-DROPPED_AFTER_ENCODING = [
-    "method_of_traffic_volume_counting",
-    "calibration_of_weighing_system_name", "algorithm_of_vehicle_classification_name",
-    "functional_classification_name", "year_of_data", "station_location", "method_of_truck_weighing_name",
-    "record_type", "sample_type_for_traffic_volume", "sample_type_for_truck_weight",
-    "sample_type_for_truck_weight_name", "sample_type_for_vehicle_classification", "type_of_sensor",
-    "type_of_sensor_name", "second_type_of_sensor", "primary_purpose", "primary_purpose_name",
-    "method_of_vehicle_classification_name",
-]
-
 
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stations")
@@ -147,7 +136,7 @@ def prepare_stations(raw: DataFrame, max_null: float = MAX_NULL_FRACTION) -> Dat
     ``max_null`` null; drop records without coordinates or location; fold
     rare codes; recode names; one-hot encode six category columns (their
     observed values); binary-encode five
-    flags; frequency-encode five columns; drop the encoded text columns.
+    flags; frequency-encode five columns; drop all columns that are still text.
     """
     df = raw.withColumnsRenamed({"number_of_lanes_in_direction_indicated": "lane_count"})
     df = cleaning.drop_columns_not_kept(df, cleaning.null_fractions(df, max_null))
@@ -162,8 +151,9 @@ def prepare_stations(raw: DataFrame, max_null: float = MAX_NULL_FRACTION) -> Dat
     df = encode_station_flags(df)
     freq_cols = [c for c in FREQUENCY_COLUMNS if c in df.columns]
     df = encoding.frequency_encode(df, freq_cols)
-    dropped = [c for c in freq_cols if c != "station_id"] + DROPPED_AFTER_ENCODING
-    return df.drop(*dropped)
+    # What is still text has been encoded or only describes; the year is that of the delivery, not of a station.
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.drop(*texts, *[c for c in freq_cols if c != "station_id"], "year_of_data")
 
 
 def prepare_station_features(spark: SparkSession, tables_dir: str) -> DataFrame:
