@@ -19,67 +19,120 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 256, 128, 16
 
-TOKEN = regex.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+# Every alternative matches wherever it begins, without backtracking, so a page is read once from front to back.
+SPACE = r"\t\n\f\r "
+MARKUP = regex.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<close>/?)(?P<tag>[a-z][^" + SPACE + r"/>]*+)"
+    r"(?:[" + SPACE + r"/]*+(?P<name>[^" + SPACE + r"/>][^" + SPACE + r"/>=]*+)"
+    r"(?P<value>(?:[" + SPACE + r"]*+=[" + SPACE + r"]*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^" + SPACE + r">]*+))?+))*+"
+    r"(?P<rest>[" + SPACE + r"/]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     regex.IGNORECASE | regex.DOTALL)
-NAMES = regex.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", regex.IGNORECASE)
+# Elements whose content is never shown as text, with the pattern of their end.
+SKIPPED = {tag: regex.compile(rf"</{tag}(?=[{SPACE}/>])[^>]*+>?", regex.IGNORECASE)
+           for tag in "script style title textarea noscript template iframe svg select".split()}
+LONG_NUMBER = regex.compile(r"(?<=&#)[0-9]{9,}+")
 WORD = regex.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+CONTAINERS = frozenset("ul ol table div section article".split())
+
+
+class OpenTags:
+    """The tags open at a place of a page, with the hashed names on their path; each tag is added and removed once."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, list[int]]] = []
+        self.places: dict[str, list[int]] = {}  # of each tag within the stack
+        self.containers: list[int] = []
+        self.path: dict[int, int] = {}  # how often each hashed name is open
+
+    def open(self, tag: str, names: list[str]) -> None:
+        hashed = [zlib.crc32(name.encode()) % PATH_SIZE for name in (tag, *("." + n for n in names))]
+        self.places.setdefault(tag, []).append(len(self.stack))
+        if tag in CONTAINERS:
+            self.containers.append(len(self.stack))
+        self.stack.append((tag, hashed))
+        for h in hashed:
+            self.path[h] = self.path.get(h, 0) + 1
+
+    def close(self, tag: str, across_containers: bool = True) -> None:
+        """Close the innermost ``tag`` and all that stands open within it, if there is one."""
+        places = self.places.get(tag)
+        if not places or not across_containers and self.containers and self.containers[-1] > places[-1]:
+            return
+        last = places[-1]
+        while len(self.stack) > last:
+            inner, hashed = self.stack.pop()
+            self.places[inner].pop()
+            if inner in CONTAINERS:
+                self.containers.pop()
+            for h in hashed:
+                self.path[h] -= 1
+                if not self.path[h]:
+                    del self.path[h]
+
+
+def blocks(page: str) -> list[tuple[tuple[int, ...], str, float]]:
+    """The leaf blocks of a page: hashed names on the tag path, text with single spaces, share of linked characters.
+
+    Tags and their attributes end where a browser ends them, so a tag that is never finished reaches to the end of the page.
+    """
+    found, tags, parts, linked = [], OpenTags(), [], 0
 
-
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """The leaf blocks of a page: names on the tag path, text with single spaces, share of linked characters."""
-    found, stack, parts, linked = [], [], [], 0
+    def add(text: str) -> None:
+        nonlocal linked
+        parts.append(text)
+        if tags.places.get("a"):
+            linked += len(text)
 
     def end_block() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        # Numbers of more digits than any character has are cut to a length that still names none.
+        source = LONG_NUMBER.sub(lambda m: m[0].lstrip("0")[:8] or "0", "".join(parts))
+        text = " ".join(html.unescape(source).split())
         if text:
-            path = tuple(name for _, names in stack for name in names)
-            found.append((path, text, min(1.0, linked / len(text))))
+            found.append((tuple(tags.path), text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
     at = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
-            parts.append(page[at:m.start()])
-            if any(tag == "a" for tag, _ in stack):
-                linked += m.start() - at
-        at = m.end()
-        tag = (m["tag"] or "").lower()
+    while m := MARKUP.search(page, at):
+        add(page[at:m.start()])
+        at, tag = m.end(), (m["tag"] or "").lower()
+        closed = (m["rest"] or "").endswith("/")
+        if tag in SKIPPED and not m["close"]:
+            if tag != "svg" or not closed:
+                end = SKIPPED[tag].search(page, at)
+                at = end.end() if end else len(page)
+            continue
         if not tag:
             continue
-        if tag not in INLINE:
-            end_block() if tag != "br" else parts.append(" ")
-        open_tags = [t for t, _ in stack]
+        if tag == "br":
+            parts.append(" ")
+        elif tag not in INLINE:
+            end_block()
         if m["close"]:
-            if tag in open_tags:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
-        elif tag not in VOID and not m["rest"].endswith("/"):
-            if tag in CLOSED_BY_NEXT and tag in open_tags:
-                last = len(stack) - 1 - open_tags[::-1].index(tag)
-                if not {"ul", "ol", "table", "div", "section", "article"} & set(open_tags[last:]):
-                    del stack[last:]
-            names = WORD.findall(" ".join("".join(x) for x in NAMES.findall(m["rest"])).lower()) if m["rest"] else []
-            stack.append((tag, (tag, *("." + n for n in names))))
-    parts.append(page[at:])
+            tags.close(tag)
+        elif tag not in VOID and not closed:
+            if tag in CLOSED_BY_NEXT:
+                tags.close(tag, across_containers=False)
+            values = (v for n, v in zip(m.captures("name"), m.captures("value")) if n.lower() in ("class", "id", "role"))
+            tags.open(tag, WORD.findall(" ".join(values).lower()))
+    add(page[at:])
     end_block()
     return found
 
 
-def vectors(page: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+def vectors(page: list[tuple[tuple[int, ...], str, float]]) -> np.ndarray:
     """One row for each block: hashed path names, hashed words, length, links and place."""
     out = np.zeros((len(page), PATH_SIZE + WORD_SIZE + 3), np.float32)
     for i, (path, text, linked) in enumerate(page):
-        out[i, [zlib.crc32(name.encode()) % PATH_SIZE for name in path]] = 1.0
+        out[i, list(path)] = 1.0
         words = text.lower().split()
         hashed = np.bincount([zlib.crc32(w.encode()) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         out[i, PATH_SIZE:-3] = hashed / len(words)
@@ -252,12 +305,14 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
     """Replace a column of whole pages by their main text, blocks joined by one space.
 
     Character references are decoded and white space inside a block becomes one
-    space. A null or empty page, or one without main text, gives an empty text;
-    all other columns and rows stay as they are.
+    space. A null or empty page, or one without main text, gives an empty text.
+    A column that is already called ``text_col`` gives way to the new one; all
+    other columns and all rows, repeated ones too, stay as they are.
     """
+    if text_col.lower() != html_col.lower():
+        pages = pages.drop(text_col)
     net, at = trained_labeller(), pages.columns.index(html_col)
-    names = [text_col if i == at else c for i, c in enumerate(pages.columns)]
-    kinds = ["string" if i == at else f.dataType.simpleString() for i, f in enumerate(pages.schema.fields)]
+    schema = StructType([StructField(text_col, StringType()) if i == at else f for i, f in enumerate(pages.schema.fields)])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,9 +320,10 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
                 part = batch.slice(start, 200)
                 columns = part.columns
                 columns[at] = pa.array(main_texts(columns[at].to_pylist(), net), pa.string())
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return pages.mapInArrow(extract, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds)))
+    # Numbered columns, since names with dots or backticks can't be passed on.
+    return pages.toDF(*[f"c{i}" for i in range(len(schema))]).mapInArrow(extract, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,3 +81,30 @@ def test_self_closing_drawings_and_custom_elements_leave_the_article():
                    "<template-part />", "<template-part></template-part>", "<select><option>no</option></select>"):
         for after in ("", "<svg><text>no</text></svg>", "<select></select><template></template>"):
             assert [text for _, text, _ in html_text.blocks(before + article + after)] == ["The whole story"], before
+
+
+def test_markup_ends_where_a_browser_ends_it():
+    """Pages made up for the test."""
+    pages = {
+        "<p title=it's>First don't stop here</p><p title='a>b'>Second</p>": ["First don't stop here", "Second"],
+        "<p class=a/b>One</p ><P\nID = 'x' hidden>Two</P x='>'>": ["One", "Two"],
+        "1 < 2 <3 <!-- > -->and<!doctype x><?php ?></ x> 4<!--": ["1 < 2 <3 and 4"],
+        "<script>'</scripts>'</SCRIPT >kept<style>no": ["kept"],
+        f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#x42;": ["A \ufffd B"],
+        "kept <a href='never closed>gone": ["kept"],
+    }
+    for page, expected in pages.items():
+        assert [text for _, text, _ in html_text.blocks(page)] == expected, page
+
+
+def test_malformed_pages_take_linear_time():
+    """Pages made up for the test: at 50,000 repeats, quadratic work would take many minutes."""
+    for part in ("<a ", "<div>", "<div>x", "<p><div><span>x</p>", "<b x='", "<!-", "</", "<li><a>x", "<svg/>"):
+        html_text.blocks(part * 50_000)
+    html_text.blocks("<p><div>" + "<span>" * 30_000 + "<p>x</p>" * 30_000)
+
+
+def test_a_column_with_the_name_of_the_text_gives_way(spark):
+    """Rows made up for the test."""
+    pages = spark.createDataFrame([("<main><p>New words of a story</p></main>", "old", 1)] * 2, "html string, text string, `odd ``name` int")
+    assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [("New words of a story", 1)] * 2
