@@ -1,9 +1,10 @@
 """Quality rules with robust multivariate outliers, in DataFrame functions only.
 
 Per language and source, the minimum covariance determinant is approached by
-concentration steps: from a start at the medians, mean and covariance are taken
-again and again over the most central share of documents. A document is
-rejected if its Mahalanobis distance from that centre is too large.
+concentration steps from several starts: mean and covariance are taken again
+and again over the documents nearest to the last ones. The start whose
+covariance gets the smallest determinant wins and is followed further. A
+document is rejected if its Mahalanobis distance from that centre is too large.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ CENTRAL_SHARE = 0.75
 CHI2_AT_SHARE = 5.385  # quantile 0.75 of the chi-squared distribution with 4 degrees of freedom
 MOST_DISTANCE = 18.467  # quantile 0.999 of the same distribution
 LEAST_SPREAD = 0.05  # standard deviation that every feature has at least; most documents have no symbols at all
+DRAWN_STARTS = 6  # starts from a few drawn documents, beside the one from the medians
+DRAWN_ROWS = len(FEATURES) + 1
+PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -62,41 +66,73 @@ def _distance() -> Column:
     return sum((y * y for y in solved), F.lit(0.0))
 
 
-def central_distances(rows: DataFrame, keys: list[str], steps: int = 4) -> DataFrame:
-    """Add ``distance``, the squared robust distance of each row within its group; ``rows`` should be stored.
+def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Means ``m0..`` and covariances ``c00..`` of every group, rounded so that the order of rows doesn't matter."""
+    return rows.groupBy(*keys).agg(
+        *[F.round(F.avg(x), 9).alias(f"m{i}") for i, x in enumerate(FEATURES)],
+        *[F.round(F.covar_pop(FEATURES[i], FEATURES[j]), 9).alias(f"c{i}{j}") for i, j in PAIRS])
+
+
+def _centres(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """Means, factor ``l00..`` and determinant of the covariance, to which the least spread is added."""
+    factor = _factor({(i, j): F.col(f"c{i}{j}") + (LEAST_SPREAD**2 if i == j else 0.0) for i, j in PAIRS})
+    centres = moments.select(*keys, *[f"m{i}" for i in range(len(FEATURES))], *[factor[p].alias(f"l{p[0]}{p[1]}") for p in PAIRS])
+    root = F.lit(1.0)
+    for i in range(len(FEATURES)):
+        root = root * F.col(f"l{i}{i}")
+    return centres.withColumn("determinant", root * root)
 
-    Distances are scaled so that the central share of a group lies where it
-    would for normal data. Only one row per group and step is joined back.
+
+def _starts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Moments by group and ``start``: 0 from medians and quartiles, the others from documents drawn by a hash of their id.
+
+    Values are rounded before their quartiles are taken, so a group has few distinct ones, however large it is.
+    """
+    drawn = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("h"), *FEATURES)) for k in range(DRAWN_STARTS * DRAWN_ROWS)]
+    found = stage(rows.groupBy(*keys).agg(
+        F.array(*drawn).alias("drawn"), *[F.percentile(F.round(x, 3), [0.25, 0.5, 0.75]).alias(f"q{i}") for i, x in enumerate(FEATURES)]), "starts")
+    medians = found.select(*keys, F.lit(0).alias("start"), *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(FEATURES))], *[
+        (F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS])
+    points = found.select(*keys, F.posexplode("drawn").alias("at", "x")).select(*keys, F.expr(f"1 + at div {DRAWN_ROWS}").cast("int").alias("start"), "x.*")
+    return medians.unionByName(_moments(points, [*keys, "start"]))
+
+
+def _placed(rows: DataFrame, centres: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each row's ``distance`` from its group's centre, its ``bin`` and the group's ``limit``.
+
+    Distances are counted on a logarithmic scale; the central documents are
+    those up to the bin that fills the central share.
     """
     same = lambda a, b: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys]
-    spread = lambda x: F.percentile_approx(x, [0.25, 0.5, 0.75], 1000)
-    start = rows.groupBy(*keys).agg(*[spread(x).alias(f"q{i}") for i, x in enumerate(FEATURES)])
-    centre = start.select(*keys, *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(FEATURES))], *[
-        (F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD)) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
-        for i in range(len(FEATURES)) for j in range(i + 1)])
-    for step in range(steps + 1):
-        centre = stage(centre, "centres")
-        placed = rows.alias("r").join(centre.alias("c"), same("r", "c")).select("r.*", _distance().alias("distance"))
-        # Distances are counted on a logarithmic scale; the central documents are those up to the bin that fills the share.
-        placed = placed.withColumn("bin", F.floor(F.log2(F.col("distance") + 1e-6) * 64))
-        bins = placed.groupBy(*keys, "bin").agg(F.count("*").alias("k"))
-        up_to = Window.partitionBy(*keys).orderBy("bin")
-        whole = Window.partitionBy(*keys)
-        limit = (
-            bins.withColumn("sum", F.sum("k").over(up_to)).withColumn("all", F.sum("k").over(whole))
-            .where(F.col("sum") >= F.col("all") * CENTRAL_SHARE).groupBy(*keys).agg(F.min("bin").alias("limit"))
-        )
-        limit = stage(limit, "limits")
-        placed = placed.alias("r").join(limit.alias("c"), same("r", "c")).select("r.*", "limit")
-        if step == steps:
-            scale = CHI2_AT_SHARE / F.pow(F.lit(2.0), (F.col("limit") + 1) / 64)
-            return placed.withColumn("distance", F.col("distance") * F.least(scale, F.lit(1.0))).drop("bin", "limit")
-        pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
-        moments = placed.where("bin <= limit").groupBy(*keys).agg(
-            *[F.round(F.avg(x), 9).alias(f"m{i}") for i, x in enumerate(FEATURES)],
-            *[F.round(F.covar_pop(FEATURES[i], FEATURES[j]), 9).alias(f"c{i}{j}") for i, j in pairs])
-        factor = _factor({(i, j): F.col(f"c{i}{j}") + (LEAST_SPREAD**2 if i == j else 0.0) for i, j in pairs})
-        centre = moments.select(*keys, *[f"m{i}" for i in range(len(FEATURES))], *[factor[p].alias(f"l{p[0]}{p[1]}") for p in pairs])
+    placed = rows.alias("r").join(stage(centres, "centres").alias("c"), same("r", "c")).select("r.*", _distance().alias("distance"))
+    placed = placed.withColumn("bin", F.floor(F.log2(F.col("distance") + 1e-6) * 64))
+    bins = placed.groupBy(*keys, "bin").agg(F.count("*").alias("k"))
+    whole = Window.partitionBy(*keys)
+    limits = (
+        bins.withColumn("sum", F.sum("k").over(whole.orderBy("bin"))).withColumn("all", F.sum("k").over(whole))
+        .where(F.col("sum") >= F.col("all") * CENTRAL_SHARE).groupBy(*keys).agg(F.min("bin").alias("limit"))
+    )
+    return placed.alias("r").join(stage(limits, "limits").alias("c"), same("r", "c")).select("r.*", "limit")
+
+
+def central_distances(rows: DataFrame, keys: list[str], first_steps: int = 2, steps: int = 4) -> DataFrame:
+    """Add ``distance``, the squared robust distance of each row within its group; ``rows`` should be stored.
+
+    All starts take ``first_steps`` steps, the best one of each group ``steps``
+    more. Distances are scaled so that the central share of a group lies where
+    it would for normal data. Only one row per group, start and step is joined back.
+    """
+    by_start = [*keys, "start"]
+    repeated = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(DRAWN_STARTS))))
+    centres = _centres(_starts(rows, keys), by_start)
+    for _ in range(first_steps):
+        centres = _centres(_moments(_placed(repeated, centres, by_start).where("bin <= limit"), by_start), by_start)
+    values = [c for c in centres.columns if c not in (*by_start, "determinant")]
+    centres = centres.groupBy(*keys).agg(F.min(F.struct("determinant", "start", *values)).alias("best")).select(*keys, "best.*").drop("start")
+    for _ in range(steps):
+        centres = _centres(_moments(_placed(rows, centres, keys).where("bin <= limit"), keys), keys)
+    scale = CHI2_AT_SHARE / F.pow(F.lit(2.0), (F.col("limit") + 1) / 64)
+    return _placed(rows, centres, keys).withColumn("distance", F.col("distance") * F.least(scale, F.lit(1.0))).drop("bin", "limit")
 
 
 def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, id_col: str = "doc_id", text_col: str = "text",

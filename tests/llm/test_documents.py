@@ -214,6 +214,39 @@ def test_texts_with_a_tenth_of_symbols_are_outliers(spark):
     assert not any(r.base_failed for r in found.values())
 
 
+def smallest_determinant(x: np.ndarray, starts: int = 300) -> np.ndarray:
+    """Plain version of the robust distances: many drawn starts, each followed until it stays."""
+    rng, floor, best = np.random.default_rng(0), np.eye(x.shape[1]) * quality.LEAST_SPREAD**2, (np.inf, None)
+    size = int(np.ceil(quality.CENTRAL_SHARE * len(x)))
+    for _ in range(starts):
+        central = rng.choice(len(x), quality.DRAWN_ROWS, replace=False)
+        for _ in range(30):
+            centre, cov = x[central].mean(0), np.cov(x[central].T, bias=True) + floor
+            distance = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(cov), x - centre)
+            central = np.argsort(distance)[:size]
+        if np.linalg.det(cov) < best[0]:
+            best = np.linalg.det(cov), distance * min(1.0, quality.CHI2_AT_SHARE / np.sort(distance)[size - 1])
+    return best[1]
+
+
+def test_robust_distances_equal_a_plain_version(spark):
+    """Groups made up for the test: a quarter less one of the rows form a tight cluster beside a stretched cloud."""
+    rng, groups = np.random.default_rng(4), {}
+    for name, shift in (("near", 1.5), ("far", 4.0), (None, 9.0)):
+        cloud = rng.normal(0, 1, (91, 4)) @ np.array([[1, .8, 0, 0], [0, .5, 0, .3], [0, 0, .7, 0], [0, 0, 0, .4]])
+        groups[name] = np.concatenate([cloud, rng.normal(0, 0.1, (29, 4)) + [shift, -shift, shift, 0]])
+    rows = [(i, name, *map(float, x)) for name, xs in groups.items() for i, x in enumerate(xs)]
+    frame = spark.createDataFrame(rows, "id long, lang string, x0 double, x1 double, x2 double, x3 double")
+    found = {(r.lang, r.id): r.distance for r in quality.central_distances(frame, ["lang"]).collect()}
+    for name, xs in groups.items():
+        own = np.array([found[name, i] for i in range(len(xs))])
+        plain = smallest_determinant(xs)
+        assert np.corrcoef(np.log(own), np.log(plain))[0, 1] > 0.99, name
+        assert np.mean((own > quality.MOST_DISTANCE) != (plain > quality.MOST_DISTANCE)) < 0.03, name
+        if name != "near":  # a near cluster lies within the smallest ellipsoid itself
+            assert (own[91:] > quality.MOST_DISTANCE).all(), name
+
+
 def test_sources_reach_their_targets(docs, empty, spark):
     rows = [(i, "w " * (1 + i * 7 % 90), f"s{min(i % 6, 2)}") for i in range(600)]
     mix = by_id(mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")))
