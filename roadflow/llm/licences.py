@@ -56,9 +56,39 @@ NOTICES = [
     ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
 ]
 
+# Labels of the identifiers that stand after "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "agpl 3 0": "agpl-3.0", "apache 2 0": "apache-2.0", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "bsl 1 0": "boost",
+    "cc by 3 0": "cc-by", "cc by 4 0": "cc-by", "cc by nc 4 0": "cc-by-nc", "cc by nc nd 4 0": "cc-by-nc-nd", "cc by nc sa 4 0": "cc-by-nc-sa",
+    "cc by nd 4 0": "cc-by-nd", "cc by sa 3 0": "cc-by-sa", "cc by sa 4 0": "cc-by-sa", "cc0 1 0": "cc0", "epl 1 0": "epl", "epl 2 0": "epl",
+    "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0", "isc": "isc", "lgpl 2 1": "lgpl-2.1", "lgpl 3 0": "lgpl-3.0", "mit": "mit", "mpl 2 0": "mpl",
+    "unlicense": "unlicense", "zlib": "zlib",
+}
+
+# Titles of whole licence texts and licence names written out, which must be there word for word.
+TITLES = {
+    "gnu affero general public license version 3": "agpl-3.0",
+    "gnu lesser general public license version 2 1": "lgpl-2.1",
+    "gnu lesser general public license version 3": "lgpl-3.0",
+    "gnu lesser general public license": "lgpl",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "apache license version 2 0": "apache-2.0",
+    "mozilla public license version 2 0": "mpl",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution 3 0": "cc-by",
+    "creative commons attribution 4 0": "cc-by",
+}
+
 # Notices that contain the words of another one, which doesn't count in the same place; they stand before it.
-INSTEAD_OF = {"agpl": "gpl", "lgpl": "gpl", "agpl-3.0": "gpl-3.0", "lgpl-3.0": "gpl-3.0", "cc-by-nc-nd": "cc-by-nc", "cc-by-nc-sa": "cc-by-nc"}
+INSTEAD_OF = {"agpl": ["gpl"], "lgpl": ["gpl"], "agpl-3.0": ["gpl-3.0"], "lgpl-2.1": ["lgpl"], "lgpl-3.0": ["gpl-3.0", "lgpl"],
+              "cc-by-nc-nd": ["cc-by-nc"], "cc-by-nc-sa": ["cc-by-nc"]}
 SLACK = 3  # words by which parts of a notice may be shifted
+APART = 1000  # words put between two texts, more than any notice has, so that places in one never count as near the other
 
 
 class Template(NamedTuple):
@@ -87,12 +117,14 @@ class Index:
     def __init__(self, anchors: int = 4):
         self.hash = SpanHash(fold=True)
         texts = [(label, phrase, phrase, True) for phrase, label in PHRASES.items()] + [(*n, False) for n in NOTICES]
+        named = {f"spdx license identifier {name}": label for name, label in IDENTIFIERS.items()} | TITLES
+        texts += [(label, phrase, phrase, False) for phrase, label in named.items()]
         in_texts = Counter(w for _, text, _, _ in texts for w in set(text.split()))
         self.templates = []
         for label, text, key, base in texts:
             words = text.split()
             first = next(i for i in range(len(words)) if words[i:i + len(key.split())] == key.split())
-            rare = sorted(range(len(words)), key=lambda i: (in_texts[words[i]], i))[:1 if base else anchors]
+            rare = sorted(range(len(words)), key=lambda i: (in_texts[words[i]], i))[:1 if key == text else anchors]
             self.templates.append(Template(label, self._hashes(text), rare, range(first, first + len(key.split())), base))
         self.rare = np.unique([t.words[i] for t in self.templates for i in t.anchors])
 
@@ -113,7 +145,8 @@ class Index:
             begin, row = np.unique(np.concatenate([(at - i, rows[at]) for at, i in anchors], 1), axis=1)
             if t.label in taken and not t.base:
                 others = np.sort(np.concatenate(taken[t.label]))
-                free = np.searchsorted(others, begin - 2 * SLACK) == np.searchsorted(others, begin + 2 * SLACK, "right")
+                place = begin + row * APART
+                free = np.searchsorted(others, place - 2 * SLACK) == np.searchsorted(others, place + 2 * SLACK, "right")
                 begin, row = begin[free], row[free]
             shifts = np.arange(1) if t.base else np.arange(-SLACK, SLACK + 1)
             key = begin[:, None, None] + shifts[:, None] + np.arange(t.key.start, t.key.stop)
@@ -125,8 +158,8 @@ class Index:
             equal = same(begin[:, None, None] + shifts[:, None] + np.arange(len(t.words)), row, t.words)
             share = common_words(equal) / len(t.words)
             good = share >= (1.0 if t.base else least_share)
-            if t.label in INSTEAD_OF:
-                taken.setdefault(INSTEAD_OF[t.label], []).append(begin[good])
+            for other in INSTEAD_OF.get(t.label, ()):
+                taken.setdefault(other, []).append(begin[good] + row[good] * APART)
             found.append((t, row[good], begin[good] - first[row[good]], share[good]))
         return first, found
 

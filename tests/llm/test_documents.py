@@ -183,6 +183,20 @@ def test_standard_notices_with_inserted_words(spark):
     assert [found[i].labels for i in range(len(want))] == list(want.values())
 
 
+def test_licence_identifiers_and_names(spark):
+    want = {
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by,cc-by-sa", "GNU LESSER GENERAL PUBLIC LICENSE": "lgpl",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999": "lgpl-2.1",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "Creative Commons Attribution 4.0 International": "cc-by", "Apache License\nVersion 2.0, January 2004": "apache,apache-2.0",
+        "an SPDX licence identifier, the MIT campus, a creative attribution": "", "SPDX-License-Identifier:": "", "": "",
+    }
+    found = by_id(licences.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(want))] == list(want.values())
+
+
 def test_quality_rules(docs, empty, texts, spark):
     found = by_id(quality.judge(docs))
     assert set(found) == set(texts)
