@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,9 +146,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class SpanHash:
-    """64-bit hashes of byte spans from prefix sums; ASCII capitals count as small letters if ``fold``."""
+    """64-bit hashes of byte spans; ASCII capitals count as small letters if ``fold``.
+
+    Short spans are hashed from prefix sums, all at once. In long ones such sums
+    can cancel out, whatever the multiplier, so these are hashed one by one.
+    """
+
+    most_short = 64  # bytes
 
     def __init__(self, fold: bool = False):
+        self.fold = fold
         self.values = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
         if fold:
             self.values[65:91] = self.values[97:123]
@@ -167,4 +175,8 @@ class SpanHash:
         with np.errstate(over="ignore"):
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum(self.values[data] * self.powers[:len(data)], out=sums[1:])
-            return mixed((sums[ends] - sums[starts]) * self.inverse[starts])
+            out = mixed((sums[ends] - sums[starts]) * self.inverse[starts])
+        for i in np.flatnonzero(ends - starts > self.most_short).tolist():
+            span = data[starts[i]:ends[i]].tobytes()
+            out[i] = xxhash.xxh3_64_intdigest(span.lower() if self.fold else span)
+        return out

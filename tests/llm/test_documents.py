@@ -183,6 +183,14 @@ def test_standard_notices_with_inserted_words(spark):
     assert [found[i].labels for i in range(len(want))] == list(want.values())
 
 
+def test_long_words_whose_sums_cancel_out_differ(spark):
+    """Words made up for the test: in sums modulo a power of two, a Thue-Morse word and its opposite are equal."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    found = by_id(ngram_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].component_id for i in (1, 2, 3)] == [1, 2, 1]
+
+
 def test_licence_identifiers_and_names(spark):
     want = {
         "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
