@@ -7,6 +7,10 @@ suffixes mostly share, so that they travel together as one piece of text. Keys
 are compared first, and only pieces whose key occurs again send their text. Each
 part of the corpus is then sorted deep-shallow: multikey sorting on the first
 bytes, and blind tries for the groups that still agree after those.
+
+The pieces of a very frequent key, such as those across the edges of a passage
+that many texts share, are not sorted together. Each of their strings travels on
+its own, as a 128-bit hash, so that the key is spread over all parts.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +132,16 @@ def later_copies(content: np.ndarray, ids: np.ndarray, offset: np.ndarray) -> np
     return out
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """128-bit hashes of the strings of ``length`` bytes at ``starts``, as 16 bytes each."""
+    raw = memoryview(np.ascontiguousarray(data))
+    out, step = np.zeros(len(starts), "S16"), 1 << 16
+    for i in range(0, len(starts), step):
+        digests = b"".join(xxhash.xxh3_128_digest(raw[s:s + length]) for s in starts[i:i + step].tolist())
+        out[i:i + step] = np.frombuffer(digests, "S16")
+    return out
+
+
 def _laid_out(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges one after the other."""
     before = np.cumsum(sizes) - sizes
@@ -154,8 +169,11 @@ def _by_part(part: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarr
     return zip(part[rows[first]].tolist(), np.split(rows, first[1:]))
 
 
-def shared_pieces(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """The pieces whose key occurs more than once, as one list for each ``id``; only keys and places are shuffled."""
+def shared_pieces(docs: DataFrame, length: int, parts: int, crowd: int) -> DataFrame:
+    """The pieces whose key occurs more than once, as one list for each ``id``; only keys and places are shuffled.
+
+    Pieces whose key more than ``crowd`` pieces have are marked as ``crowded``.
+    """
     kind = docs.schema["id"].dataType.simpleString()
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +195,15 @@ def shared_pieces(docs: DataFrame, length: int, parts: int) -> DataFrame:
         key, *places, self_same = (np.concatenate(x) for x in zip(*(pickle.loads(unpack.decompress(blob.as_py())) for blob in group.column("keys"))))
         _, which, often = np.unique(key, return_inverse=True, return_counts=True)
         goes = (often[which] > 1) | self_same
-        return pa.table([key[goes].view(np.int64), *[p[goes] for p in places], self_same[goes]], ["key", "id", "offset", "count", "self_same"])
+        columns = key.view(np.int64), *places, self_same, often[which] > crowd
+        return pa.table([c[goes] for c in columns], ["key", "id", "offset", "count", "self_same", "crowded"])
 
     marked = docs.select("id", "text").mapInArrow(mark, "part int, keys binary").groupBy("part").applyInArrow(
-        meet, f"key long, id {kind}, offset long, count int, self_same boolean")
-    return marked.groupBy("id").agg(F.collect_list(F.struct("key", "offset", "count", "self_same")).alias("pieces"))
+        meet, f"key long, id {kind}, offset long, count int, self_same boolean, crowded boolean")
+    return marked.groupBy("id").agg(F.collect_list(F.struct("key", "offset", "count", "self_same", "crowded")).alias("pieces"))
 
 
-def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int, parts: int, crowd: int) -> DataFrame:
     """``id``, ``start`` and ``stop`` of bytes in strings of ``length`` bytes that start earlier too; ranges may overlap."""
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -194,30 +213,41 @@ def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
             all_ids, lists = batch.column(0).to_numpy(), batch.column(2)
             for texts in texts_of(batch.column(1)):
                 told = lists.slice(texts.first, len(texts))
-                key, offset, count, self_same = (c.to_numpy(zero_copy_only=False) for c in told.flatten().flatten())
+                key, offset, count, self_same, crowded = (c.to_numpy(zero_copy_only=False) for c in told.flatten().flatten())
                 row = np.repeat(np.arange(len(texts)), pc.list_value_length(told).to_numpy(zero_copy_only=False))
                 start, size = texts.offsets[row] + offset, count.astype(np.int64) + length - 1
                 # Rows that repeat an id are told each other's pieces, which may lie beyond their text.
                 fits = start + size <= texts.offsets[row + 1]
-                key, offset, count, self_same, row, start, size = (c[fits] for c in (key.view(np.uint64), offset, count, self_same, row, start, size))
+                key, offset, count, self_same, crowded, row, start, size = (
+                    c[fits] for c in (key.view(np.uint64), offset, count, self_same, crowded, row, start, size))
                 if not len(key):
                     continue
                 ids = all_ids[texts.first + row]
                 # Of equal pieces only the first goes on, so that many copies of a text don't meet in one task.
                 copy = later_copies(spans(texts.data, start, start + size), ids, offset)
-                known = _joined(ids[copy], offset[copy], (offset + size)[copy])
-                known_part, blobs = known[0] % parts, {}
-                groups = dict(_by_part((key % np.uint64(parts)).astype(np.int64), np.flatnonzero(~copy)))
-                for p in groups.keys() | set(known_part.tolist()):
-                    own, other = groups.get(p, np.zeros(0, np.int64)), known_part == p
+                # Of equal strings of crowded keys, too, only the first of these texts goes on.
+                split = np.flatnonzero(crowded & ~copy)
+                at, piece = _laid_out(start[split], count[split].astype(np.int64)), np.repeat(split, count[split])
+                string, string_id, string_start = string_hashes(texts.data, at, length), ids[piece], offset[piece] + at - start[piece]
+                later = later_copies(np.unique(string, return_inverse=True)[1], string_id, string_start)
+                known = _joined(*[np.concatenate(x) for x in (
+                    (ids[copy], string_id[later]), (offset[copy], string_start[later]), ((offset + size)[copy], string_start[later] + length))])
+                known_part, blobs, none = known[0] % parts, {}, np.zeros(0, np.int64)
+                groups = dict(_by_part((key % np.uint64(parts)).astype(np.int64), np.flatnonzero(~copy & ~crowded)))
+                string_part = (string.view(">u8")[::2] % np.uint64(parts)).astype(np.int64)
+                strings = dict(_by_part(string_part, np.flatnonzero(~later)))
+                for p in groups.keys() | strings.keys() | set(known_part.tolist()):
+                    own, single, other = groups.get(p, none), strings.get(p, none), known_part == p
                     text = texts.data[_laid_out(start[own], size[own])]
-                    blobs[p] = pack.compress(pickle.dumps((key[own], ids[own], offset[own], count[own], self_same[own], text, *[x[other] for x in known]), 5))
+                    blobs[p] = pack.compress(pickle.dumps((
+                        key[own], ids[own], offset[own], count[own], self_same[own], text, *[x[other] for x in known],
+                        string[single], string_id[single], string_start[single]), 5))
                 yield pa.RecordBatch.from_arrays([pa.array(blobs.keys(), pa.int32()), pa.array(blobs.values(), pa.binary())], ["part", "pieces"])
 
     def find(group: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
         read = [pickle.loads(unpack.decompress(blob.as_py())) for blob in group.column("pieces")]
-        key, ids, offset, count, self_same, data, *known = [np.concatenate(x) for x in zip(*read)]
+        key, ids, offset, count, self_same, data, *known, string, string_id, string_start = [np.concatenate(x) for x in zip(*read)]
         del read
         size = count.astype(np.int64) + length - 1
         begin = np.cumsum(size) - size
@@ -227,7 +257,8 @@ def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
         copy = later_copies(SpanHash()(data, begin, begin + size), ids, offset)
         often = np.bincount(which[~copy], minlength=len(often))
         search = np.flatnonzero(~copy & ((often[which] > 1) | self_same))
-        out = [(known[0], known[1], known[2]), (ids[copy], offset[copy], (offset + size)[copy])]
+        later = later_copies(np.unique(string, return_inverse=True)[1], string_id, string_start)
+        out = [known, (ids[copy], offset[copy], (offset + size)[copy]), (string_id[later], string_start[later], string_start[later] + length)]
         if len(search):
             at = _laid_out(begin[search], count[search].astype(np.int64))
             piece = np.repeat(search, count[search])
@@ -237,11 +268,13 @@ def repeated_ranges(docs: DataFrame, length: int, parts: int) -> DataFrame:
         return pa.table(list(_joined(*[np.concatenate(x) for x in zip(*out)])), ["id", "start", "stop"])
 
     # Texts are shuffled by id in the same way as for the cut that follows, so Spark moves them once.
-    dealt = docs.join(shared_pieces(docs, length, parts), "id").select("id", "text", "pieces").mapInArrow(deal, "part int, pieces binary")
+    dealt = docs.join(shared_pieces(docs, length, parts, crowd), "id").select("id", "text", "pieces").mapInArrow(deal, "part int, pieces binary")
     return dealt.groupBy("part").applyInArrow(find, f"id {kind}, start long, stop long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, parts: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, parts: int | None = None, id_col: str = "doc_id", text_col: str = "text", crowd: int = 10_000
+) -> DataFrame:
     """What is left of every text without the strings of ``length`` bytes that also start earlier.
 
     Earlier is a smaller id, or a smaller start in the same text; strings are
@@ -250,12 +283,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, parts: int | None = None,
     rows without one are left out, and rows that repeat an id don't count as
     earlier than each other. A null text counts as empty. ``parts`` is the
     number of pieces the corpus is sorted in, by default four for each shuffle
-    partition; a part must fit a task's memory several times.
+    partition; a part must fit a task's memory several times. Keys of more than
+    ``crowd`` pieces are split by string; this changes the work of a task, not
+    the result.
     """
     spark = docs.sparkSession
     parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = repeated_ranges(docs, length, parts).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
+    ranges = repeated_ranges(docs, length, parts, crowd).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -142,8 +142,9 @@ def test_repeated_strings(docs, empty, texts):
                 gone[s:s + 100] = b"\1" * 100
             seen.add(raw[s:s + 100])
         want[i] = len(raw), sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(raw, gone) if not g)
-    found = by_id(repeated_text.remove_repeats(docs))
-    assert {i: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for i, r in found.items()} == want
+    for crowd in (10_000, 5, 0):  # the fewer pieces make a key crowded, the more strings travel on their own
+        found = by_id(repeated_text.remove_repeats(docs, crowd=crowd))
+        assert {i: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for i, r in found.items()} == want
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
