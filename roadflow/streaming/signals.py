@@ -44,12 +44,16 @@ def _write_slot(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def fold_changes(previous: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """The snapshot after replacing the changed junctions' rows."""
+    """The snapshot after replacing the changed junctions' rows.
+
+    ``changed`` is used once, since every use of it runs the stream's state stage.
+    """
     changed = changed.select(*SNAPSHOT_COLUMNS)
     if previous is None:
         return changed
-    return previous.select(*SNAPSHOT_COLUMNS).join(changed.select("junction_id"), "junction_id", "left_anti") \
-        .unionByName(changed)
+    both = previous.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("new")).unionByName(changed.withColumn("new", F.lit(True)))
+    current = F.max_by(F.struct(*SNAPSHOT_COLUMNS), "new").alias("current")
+    return both.groupBy("junction_id").agg(current).select("current.*")
 
 
 def start_signal_control(observations: DataFrame, junctions: DataFrame, snapshot_path: str, summary_path: str,
@@ -60,8 +64,8 @@ def start_signal_control(observations: DataFrame, junctions: DataFrame, snapshot
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = read_latest_slot_before(spark, snapshot_path, batch_id)
-        snapshot = fold_changes(previous, changed)
-        _write_slot(snapshot, snapshot_path, batch_id)
+        _write_slot(fold_changes(previous, changed), snapshot_path, batch_id)
+        snapshot = spark.read.parquet(f"{snapshot_path}/slot={batch_id % 2}")
         summary = net.network_summary(net.junction_status(junctions, snapshot))
         _write_slot(summary, summary_path, batch_id)
 
