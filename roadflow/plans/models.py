@@ -23,7 +23,7 @@ from roadflow.plans.messages import JSON_TOPIC, RECORD_KEY, decode_json_records,
 from roadflow.schema import BUCKETS, BUS_RECORDS, FEATURES, HOURLY_COLUMNS, TARGETS, TRAFFIC_COUNTS, WAREHOUSE_COLUMNS
 from roadflow.session import input_root
 from roadflow.sources.model_store import load_model_set, save_model, save_model_set
-from roadflow.sources.storage import table_exists, write_table
+from roadflow.sources.storage import read_partitions, table_exists, write_table
 from roadflow.sources.tables import read_table, table_path
 
 # Model inputs: the six features with the station entering as its row count.
@@ -345,6 +345,7 @@ def road_class_share_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse load
 
 WAREHOUSE_LOAD_COLUMNS = RECORD_KEY + WAREHOUSE_COLUMNS
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a partition value
 
 
 def warehouse_rows(records: DataFrame, scorer: PipelineModel, frequencies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -365,23 +366,26 @@ def merge_into_warehouse(spark: SparkSession, rows: DataFrame, warehouse_path: s
 
     The warehouse is partitioned by the UTC date of ``created_at``, and a
     stored copy of an incoming record has the same date and an offset between
-    the smallest and largest incoming ones. So the anti-join reads only the
-    incoming dates' partitions, and within them only row groups whose offsets
-    overlap that range. The incoming rows are kept (memory, then disk) while
-    the range is gathered and they are written.
+    smallest and largest incoming ones. So only the incoming dates' folders
+    are listed, and within them only row groups whose offsets overlap that
+    range are read. Each date gets few files, however many tasks scored its
+    rows. The incoming rows are kept (memory, then disk) while the range is
+    gathered and they are written.
     """
     rows = rows.dropDuplicates(RECORD_KEY).withColumn("created_date", utc_date(F.col("created_at")))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        date = F.coalesce(F.col("created_date").cast("string"), F.lit(NO_DATE))
+        incoming = rows.agg(F.collect_set(date).alias("dates"), F.min("offset").alias("first"), F.max("offset").alias("last")).first()
+        if not incoming["dates"]:
+            return
+        keys = T.StructType([rows.schema[c] for c in RECORD_KEY])
+        stored = read_partitions(spark, warehouse_path, "created_date", incoming["dates"], keys)
         new = rows
-        if table_exists(spark, warehouse_path):
-            incoming = rows.agg(F.collect_set("created_date").alias("dates"), F.min("offset").alias("first"),
-                                F.max("offset").alias("last")).first()
-            stored = spark.read.parquet(warehouse_path).where(
-                F.col("created_date").isin(incoming["dates"])
-                & F.col("offset").between(F.lit(incoming["first"]), F.lit(incoming["last"])))
-            new = rows.join(stored.select(*RECORD_KEY, "created_date"), RECORD_KEY + ["created_date"], "left_anti")
-        new.write.mode("append").partitionBy("created_date").parquet(warehouse_path)
+        if stored is not None:
+            stored = stored.where(F.col("offset").between(incoming["first"], incoming["last"]))
+            new = rows.join(stored.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        new.hint("rebalance", "created_date").write.mode("append").partitionBy("created_date").parquet(warehouse_path)
     finally:
         rows.unpersist()
 

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -18,6 +19,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: list[str], schema: StructType) -> DataFrame | None:
+    """Columns of the stored partitions of ``column`` that hold one of ``values``, or None when there are none.
+
+    Other partitions are not listed.
+    """
+    try:
+        found = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{column}={{{','.join(sorted(values))}}}")
+        found.schema
+        return found
+    except AnalysisException:
+        return None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what is there."""
     writer = df.write.mode("overwrite")
