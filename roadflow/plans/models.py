@@ -110,16 +110,20 @@ def run_build_training_table(spark: SparkSession, counts_path: str, out_dir: str
     """Job: raw count file -> training table, quarantine, bucket statistics and station frequencies.
 
     Writes, replacing earlier output: ``count_rows`` (every row with its
-    reason, partitioned by reason; the partitions other than 'kept' are the
-    quarantine), ``count_files``, ``bucket_stats``, ``station_frequencies`` and
+    reason), ``quarantine`` (the rejected rows, partitioned by reason),
+    ``count_files``, ``bucket_stats``, ``station_frequencies`` and
     ``training_table``. The raw file is read with its declared schema.
     """
     raw = spark.read.schema(TRAFFIC_COUNTS).parquet(counts_path)
     stats = cleaning.fit_zscore(cleaning.complete_bucket_rows(raw, require_date=True))
     write_table(spark.createDataFrame(stats.as_rows(), "bucket string, mean double, std double"),
                 f"{out_dir}/bucket_stats")
-    write_table(classify_count_rows(with_row_keys(raw, f"{out_dir}/count_files"), stats), f"{out_dir}/count_rows", ["reason"])
-    kept = spark.read.parquet(f"{out_dir}/count_rows").where(F.col("reason") == KEPT)
+    write_table(classify_count_rows(with_row_keys(raw, f"{out_dir}/count_files"), stats), f"{out_dir}/count_rows")
+    rows = spark.read.parquet(f"{out_dir}/count_rows")
+    # Spark sorts the rows of a task before it writes them by partition. Only rejected rows
+    # are, dealt out in parts of bounded size, so that the memory for it doesn't grow with the file.
+    write_table(rows.where(F.col("reason") != KEPT).hint("rebalance", "reason"), f"{out_dir}/quarantine", ["reason"])
+    kept = rows.where(F.col("reason") == KEPT)
     # The frequency table is written before it is joined back, so the planner
     # sees its real size and broadcasts it when small instead of shuffling
     # every kept row to meet it.

@@ -36,6 +36,17 @@ def test_quarantine_holds_every_rejected_row_with_reason(spark, tables_dir):
     assert rows.where(F.col("reason") == "kept").count() == models.build_training_table(spark, tables_dir).count()
 
 
+def test_only_rejected_rows_are_written_by_reason(spark, tables_dir):
+    root = models.ensure_training_table(spark, tables_dir)
+    rows = spark.read.parquet(f"{root}/count_rows")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    rejected = rows.where(F.col("reason") != "kept")
+    assert rejected.count() > 0
+    assert quarantine.select(rejected.columns).exceptAll(rejected).count() == 0 == rejected.exceptAll(quarantine.select(rejected.columns)).count()
+    # Partitioned writes sort all rows of a task, so the table that holds the kept ones has no partitions.
+    assert not any("reason=" in f for f in rows.inputFiles())
+
+
 def test_split_is_about_one_fifth_and_depends_on_key_only(spark, tables_dir):
     split = models.train_test_split(spark, tables_dir)
     n = split.count()
