@@ -21,6 +21,7 @@ from roadflow.sources.tables import table_path
 NEW_SINCE = "2024-12-01"
 FORECAST_START, FORECAST_END = "2024-01-01", "2024-01-07"
 LANE = ["station_id", "direction_of_travel", "lane_of_travel"]
+LANES_PER_FILE = 500_000
 
 
 # ---------------------------------------------------------------- retraining
@@ -79,6 +80,9 @@ def run_forecast(spark: SparkSession, training_dir: str, model_dir: str, out_dir
 
     The table at ``out_dir`` is partitioned by date. Days in the range are
     replaced, other days stay. Returns the days asked for.
+
+    A task sorts its rows by date before it writes them, so each day is dealt
+    out in pieces of about ``LANES_PER_FILE`` lanes, however many there are.
     """
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     lanes = models.read_training_table(spark, training_dir).select(*LANE).distinct()
@@ -86,7 +90,9 @@ def run_forecast(spark: SparkSession, training_dir: str, model_dir: str, out_dir
     days = days.withColumns({"day_of_data": F.dayofmonth("date"), "month_of_data": F.month("date"), "day_of_week": iso_weekday(F.col("date"))})
     scorer, frequencies = models.load_volume_scorer(spark, model_dir)
     forecast = models.score_readings(days, scorer, frequencies).select("date", *LANE, *PREDICTED_COLUMNS)
-    forecast.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out_dir)
+    pieces = 1 + lanes.count() // LANES_PER_FILE
+    dealt = forecast.repartition(max(1, (last - first).days + 1) * pieces, "date", F.pmod(F.xxhash64(*LANE), F.lit(pieces)))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out_dir)
     stored = spark.read.schema(forecast.schema).parquet(out_dir).where(F.col("date").between(first, last))
     return stored.select(forecast.columns)
 

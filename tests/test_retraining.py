@@ -60,6 +60,16 @@ def test_forecast_of_a_day_does_not_depend_on_the_range(spark, small_dir):
     assert models.score_readings(wednesday, scorer, frequencies).first()["predicted_total_traffic"] == day[0].predicted_total_traffic
 
 
+def test_a_day_of_many_lanes_is_written_in_pieces(spark, small_dir, tmp_path, monkeypatch):
+    training, volume_models = models.ensure_training_table(spark, small_dir), models.ensure_volume_models(spark, small_dir)
+    forecast = lambda name: retraining.run_forecast(spark, training, volume_models, f"{tmp_path}/{name}", "2024-01-01", "2024-01-02")
+    whole = forecast("whole")
+    monkeypatch.setattr(retraining, "LANES_PER_FILE", 10, raising=False)
+    pieces = forecast("pieces")
+    assert len(whole.inputFiles()) == 2 and len(pieces.inputFiles()) > 4
+    assert sorted(whole.collect()) == sorted(pieces.collect())
+
+
 def test_history_is_the_same_in_any_order_and_after_replays(spark, tmp_path):
     at = lambda h, m: dt.datetime(2025, 1, 6, h, m, tzinfo=dt.timezone.utc)
     seen = [(1, 5, 0.1, at(7, 59)), (2, 5, 0.2, at(8, 0)), (3, 5, 0.7, at(8, 30)), (4, 6, 1.3, at(8, 59)), (5, 6, None, at(9, 0)), (2, 5, 0.2, at(8, 0)),
