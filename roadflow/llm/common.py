@@ -98,10 +98,11 @@ class Texts:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
 
-def texts_of(column: pa.Array, most_bytes: int = 4_000_000) -> Iterator[Texts]:
+def texts_of(column: pa.Array, most_bytes: int = 1_000_000) -> Iterator[Texts]:
     """Cut a string column into runs of whole texts of about ``most_bytes``; null counts as empty.
 
-    A longer text forms a run of its own.
+    A longer text forms a run of its own. Arrays over the bytes and words of a
+    run take some 50 times its size, in every worker at once.
     """
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.common import NOT_SPACE, SpanHash, Texts, mixed, read_documents, stage, texts_of, word_spans
+from roadflow.llm.common import NOT_SPACE, SpanHash, Texts, freeing, mixed, read_documents, stage, texts_of, word_spans
 from roadflow.llm.components import connected
 
 FIRST_FRAGMENT = 0.25  # share of the hash range; above the share of n-grams in which similar sets may differ
@@ -75,7 +75,7 @@ def gram_table(docs: DataFrame, words: int, low: float, high: float) -> DataFram
                     ["id", "n", "mark", "grams"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(build, f"id {kind}, n long, mark long, grams array<long>")
+    return docs.select("id", "text").mapInArrow(freeing(build), f"id {kind}, n long, mark long, grams array<long>")
 
 
 def shared_grams(docs: DataFrame, words: int, low: float, high: float, fragment: int) -> DataFrame:

@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from roadflow.llm import exact_dedup, licences, mixing, ngram_join, quality, repeated_text, sampled_segmentation, token_counts
+from roadflow.llm.common import texts_of
 from roadflow.llm.pieces import read_model
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -298,3 +300,9 @@ def test_token_counts_do_not_depend_on_the_text_before():
     texts = ["ends in spaces     ", "            return 1"] + [" " * a + "x" + " " * b for a in range(0, 40, 3) for b in range(0, 40, 7)] + ["     ", " " * 33]
     import pyarrow as pa
     assert token_counts.PairMerger(model)(pa.array(texts)).tolist() == [len(library.encode(t)) for t in texts]
+
+
+def test_texts_are_read_in_small_runs():
+    texts = ["a" * 400_000, None, "b" * 500_000, "c" * 3_000_000, "d" * 200_000]
+    runs = list(texts_of(pa.array(texts)))
+    assert [(run.first, len(run), len(run.data)) for run in runs] == [(0, 3, 900_000), (3, 1, 3_000_000), (4, 1, 200_000)]
