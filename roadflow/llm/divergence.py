@@ -7,7 +7,6 @@ grow too many, are merged by term, and then give all divergences directly.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -20,19 +19,19 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.common import read_documents, stage
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")  # of bytes in lower case: ASCII letters and all characters beyond ASCII
-BREAK = re.compile(rb"[^a-z\x80-\xff]")
+# Terms are of ASCII letters, in lower case, and all characters beyond ASCII; any other byte becomes a space.
+LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 MOST_ENTRIES = 300_000  # terms by source that a partition holds before it hands them on
 SCALE_STEPS, SCALE_STEP = 3, 1000  # shares are whole numbers of a billion
 
 
 def terms_of(text: bytes, most_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
     """All terms of a text; long texts are read in pieces that end between terms."""
-    text, start = text.lower(), 0
+    text, start = text.translate(LETTERS), 0
     while start < len(text):
-        cut = BREAK.search(text, start + most_bytes)
-        stop = cut.start() if cut else len(text)
-        yield TERM.findall(text, start, stop)
+        cut = text.find(b" ", start + most_bytes)
+        stop = cut if cut >= 0 else len(text)
+        yield text[start:stop].split()
         start = stop
 
 
@@ -40,16 +39,21 @@ def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes (``lang``, ``term``, and a list of ``source``, ``docs``, ``count``) of rows of language, source and text."""
 
     def flushed() -> pa.RecordBatch:
-        stripes = defaultdict(list)
-        for (lang, source), (docs, counts) in groups.items():
-            for term, n in counts.items():
-                stripes[lang, term].append((source, docs[term], n))
-        langs, terms = zip(*stripes)
-        entries = zip(*chain.from_iterable(stripes.values()))
-        fields = [pa.array(column, kind) for column, kind in zip(entries, (pa.string(), pa.int64(), pa.int64()))]
-        ends = np.cumsum([0, *map(len, stripes.values())])
-        stripe = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["source", "docs", "count"]))
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), stripe], ["lang", "term", "stripe"])
+        held = [counts for _, counts in groups.values()]
+        group = np.repeat(np.arange(len(held)), [*map(len, held)])
+        terms = pa.array([*chain.from_iterable(held)], pa.binary())
+        docs = [*chain.from_iterable(map(docs.__getitem__, counts) for docs, counts in groups.values())]
+        counts = [*chain.from_iterable(counts.values() for counts in held)]
+        langs, sources = (pa.array(names, pa.string()) for names in zip(*groups))
+        # Entries of the same language and term come to stand side by side.
+        encoded = terms.dictionary_encode()
+        key = langs.dictionary_encode().indices.to_numpy()[group].astype(np.int64) * len(encoded.dictionary) + encoded.indices.to_numpy()
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        fields = [sources.take(pa.array(group[order])), pa.array(np.array(docs)[order]), pa.array(np.array(counts)[order])]
+        stripe = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.StructArray.from_arrays(fields, ["source", "docs", "count"]))
+        heads = order[first]
+        return pa.RecordBatch.from_arrays([langs.take(pa.array(group[heads])), terms.take(pa.array(heads)).cast(pa.string()), stripe], ["lang", "term", "stripe"])
 
     # Documents and occurrences of each term, held by group until they leave as stripes.
     groups, held = defaultdict(lambda: (Counter(), Counter())), 0

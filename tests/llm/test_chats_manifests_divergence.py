@@ -179,6 +179,15 @@ def test_stripes_that_leave_early_add_up(monkeypatch):
     assert whole[1]["the", "s0", "docs"] == 30 and whole[1]["the", "s0", "count"] == 60
 
 
+def test_stripes_hold_each_term_of_a_language_once():
+    rows = [("de", "x", b"Rad rad. Weg"), ("de", "y", b"weg\x0brad"), ("en", "x", b"Rad"), ("de", "x", b"[weg] 7\xc3\xa9")]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.binary()))], ["lang", "source", "text"])
+    found, = divergence._stripes(iter([batch]))
+    stripes = {(r["lang"], r["term"]): sorted(tuple(e.values()) for e in r["stripe"]) for r in found.to_pylist()}
+    assert found.num_rows == len(stripes) == 4
+    assert stripes == {("de", "rad"): [("x", 1, 2), ("y", 1, 1)], ("de", "weg"): [("x", 2, 2), ("y", 1, 1)], ("en", "rad"): [("x", 1, 1)], ("de", "é"): [("x", 1, 1)]}
+
+
 def test_long_texts_are_cut_between_terms():
     text = "Ab é12 cd-e ".encode() * 50
     assert sum(divergence.terms_of(text, most_bytes=7), []) == list(divergence.terms_of(text))[0]
