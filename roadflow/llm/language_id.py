@@ -2,8 +2,8 @@
 
 Each language has a dictionary of raw sample text. A text belongs to the
 language whose dictionary lets Zstandard compress it smallest; where another
-language comes closer than is usual for texts of that length, as with mixed or
-unknown languages, the text is rejected.
+language comes closer than is usual for texts of that language and length, as
+with mixed or unknown languages, the text is rejected.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from roadflow.llm.common import read_documents, release_memory
 
 UNDETERMINED = "und"
 HALVED = 128  # bytes from which the halves of a text are also judged by themselves
-NARROW = 0.6  # a margin below this share of the usual one is too narrow
+PASSAGE = 4096  # bytes; longer texts are compressed in passages, since they'd come to resemble themselves more than any dictionary
+NARROW = 0.6  # a margin below this share of the usual one is too narrow,
+FEW = 0.05  # unless more than this share of labelled texts have such a one
+CLEAR = 0.05  # the least margin by which halves belong to different languages
 NO_LETTERS = regex.compile(r"\P{L}+")
 
 
@@ -75,15 +78,24 @@ def compressors(dictionaries: dict[str, bytes], level: int) -> list[zstandard.Zs
     return found
 
 
+def compressed_sizes(looks: list[zstandard.ZstdCompressor], raw: bytes) -> list[int]:
+    """The size of ``raw`` under each compressor, summed over passages of equal length."""
+    length = -(-len(raw) // -(-len(raw) // PASSAGE))
+    passages = [raw[i:i + length] for i in range(0, len(raw), length)]
+    return [sum(len(c.compress(passage)) for passage in passages) for c in looks]
+
+
 def usual_margins(
-    labelled: DataFrame, dictionaries: dict[str, bytes], level: int = 12, texts_per_language: int = 100, least_pieces: int = 20,
+    labelled: DataFrame, dictionaries: dict[str, bytes], level: int = 12, texts_per_language: int = 200, least_pieces: int = 20,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-) -> dict[int, float]:
-    """The median margin of labelled texts over the next language, by the number of bits of their length in bytes.
-
-    Beginnings of several lengths are taken from a bounded sample of texts,
-    which should not be in the dictionaries. A margin is a share of the size
-    under the text's own language. Lengths with few examples are left out.
+) -> dict[str, dict[int, tuple[float, float]]]:
+    """For each language, the low and the median margin of labelled texts over the next language, by the number of bits of their length.
+
+    Beginnings and ends of several lengths, up to a passage, are taken from a
+    bounded sample of texts, which should not be in the dictionaries. A margin
+    is a share of the size under the text's own language; a share ``FEW`` of
+    them lies below the low one. Where a language has few examples of a length,
+    those of all languages count; where these are few too, the length is left out.
     """
     languages = sorted(dictionaries)
     rows = labelled.where(F.col(lang_col).isin(languages) & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
@@ -97,45 +109,59 @@ def usual_margins(
             found = []
             for text, lang in zip(batch["text"], batch["lang"]):
                 raw, size = letters(text), 24
-                while size <= len(raw):
-                    sizes = [len(c.compress(raw[:size])) for c in looks]
-                    own = sizes.pop(languages.index(lang))
-                    found.append((size.bit_length(), (min(sizes) - own) / own))
+                while size <= min(len(raw), PASSAGE):
+                    for passage in (raw[:size], raw[-size:]):
+                        sizes = compressed_sizes(looks, passage)
+                        own = sizes.pop(languages.index(lang))
+                        found.append((lang, size.bit_length(), (min(sizes) - own) / own))
                     size *= 2
-            yield pd.DataFrame(found, columns=["bits", "margin"])
+            yield pd.DataFrame(found, columns=["lang", "bits", "margin"])
 
     margins = (
         rows.where(F.col(id_col).isin(ids)).select(F.substring(text_col, 1, 100_000).alias("text"), F.col(lang_col).alias("lang"))
-        .mapInPandas(measure, "bits int, margin double").groupBy("bits").agg(F.median("margin").alias("margin"), F.count("*").alias("n"))
+        .mapInPandas(measure, "lang string, bits int, margin double").rollup("bits", "lang")
+        .agg(F.percentile("margin", F.lit(FEW)).alias("low"), F.median("margin").alias("usual"), F.count("*").alias("n"))
     )
-    return {r.bits: r.margin for r in margins.where(F.col("n") >= least_pieces).collect()}
+    found: dict[str | None, dict[int, tuple[float, float]]] = {}
+    for r in margins.where(F.col("bits").isNotNull() & (F.col("n") >= least_pieces)).collect():
+        found.setdefault(r.lang, {})[r.bits] = (r.low, r.usual)
+    return {lang: found[None] | found.get(lang, {}) for lang in languages} if found else {}
 
 
 def identify(
-    text: Column, dictionaries: dict[str, bytes], levels: tuple[int, int] = (5, 12), margins: dict[int, float] | None = None,
+    text: Column, dictionaries: dict[str, bytes], levels: tuple[int, int] = (5, 12),
+    margins: dict[str, dict[int, tuple[float, float]]] | None = None,
 ) -> Column:
     """A struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for a text column.
 
     Texts are compressed at the first level and, where the runner-up is larger
-    by less than ``NARROW`` of the usual margin for the text's length, again at
-    the second; a margin that stays so narrow rejects the text, and so do
-    halves that clearly belong to different languages. ``margins`` are
-    those of ``usual_margins``, by default 0.2. ``score`` falls to one half
+    by less than ``NARROW`` of the usual margin for the text's language and
+    length, and by less than the low one, again at the second; a margin that
+    stays so narrow rejects the text, and so do halves that clearly belong to
+    different languages. ``margins`` are those of ``usual_margins``, by
+    default 0.2. ``score`` falls to one half
     as the runner-up comes equal. A null text or one without letters is ``und``
     with score 0 and rejected; so is every text if there are no dictionaries.
     Equal sizes go to the first language in code-point order.
     """
     languages = sorted(dictionaries)
-    margins = margins or {0: 0.2}
-    bits = sorted(margins)
+    margins = margins or {lang: {0: (0.2, 0.2)} for lang in languages}
+    bits = {lang: sorted(found) for lang, found in margins.items()}
 
     @F.pandas_udf("lang string, score double, rejected boolean")
     def by_size(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         quick, thorough = [compressors(dictionaries, level) for level in levels]
 
-        def narrow(length: int) -> float:
-            usual = margins[bits[max(0, bisect_right(bits, length.bit_length()) - 1)]]
-            return max(NARROW * usual, 0.001)  # equal sizes are always too near
+        def usual(i: int, length: int) -> tuple[float, float]:
+            known = bits[languages[i]]
+            return margins[languages[i]][known[max(0, bisect_right(known, min(length, PASSAGE - 1).bit_length()) - 1)]]
+
+        def narrow(margin: float, i: int, length: int) -> bool:
+            low, median = usual(i, length)
+            return margin < max(min(low, NARROW * median), 0.001)  # equal sizes are always too near
+
+        def clear(margin: float, i: int, length: int) -> bool:
+            return margin >= max(NARROW * usual(i, length)[1], CLEAR)
 
         def lead(sizes: list[int]) -> tuple[float, int]:
             (best, i), (second, _) = sorted((size, i) for i, size in enumerate(sizes))[:2]
@@ -149,13 +175,13 @@ def identify(
                 return languages[0], 1.0, False
             half = len(raw) // 2 if len(raw) >= HALVED else len(raw)
             parts = [part for part in (raw[:half], raw[half:]) if part]
-            sizes = [[len(c.compress(part)) for c in quick] for part in parts]
-            leads = [(*lead(own), narrow(len(part))) for own, part in zip(sizes, parts)]
-            mixed = len({i for margin, i, least in leads if margin >= least}) > 1
+            sizes = [compressed_sizes(quick, part) for part in parts]
+            leads = [(*lead(own), len(part)) for own, part in zip(sizes, parts)]
+            mixed = len({i for margin, i, length in leads if clear(margin, i, length)}) > 1
             margin, i = lead([sum(own) for own in zip(*sizes)])
-            if margin < narrow(len(raw)) and not mixed:
-                margin, i = lead([len(c.compress(raw)) for c in thorough])
-            return languages[i], 1.0 - 0.5 * 2.0 ** (-100.0 * margin), mixed or margin < narrow(len(raw))
+            if narrow(margin, i, len(raw)) and not mixed:
+                margin, i = lead(compressed_sizes(thorough, raw))
+            return languages[i], 1.0 - 0.5 * 2.0 ** (-100.0 * margin), mixed or narrow(margin, i, len(raw))
 
         for texts in batches:
             yield pd.DataFrame([decide(one) for one in texts], columns=["lang", "score", "rejected"])

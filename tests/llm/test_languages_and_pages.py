@@ -42,6 +42,34 @@ def test_mixed_and_unknown_languages_are_rejected(spark, tables_dir):
     assert share["clean"] <= 0.08 and share["mixed"] >= 0.75 and share["unknown"] >= 0.95, share
 
 
+def test_long_texts_are_as_clear_as_short_ones(spark, tables_dir):
+    """Long texts are held-out documents of one language, joined."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    by_lang: dict[str, list[str]] = {}
+    for r in docs.where(language_id.held_out()).where("lang is not null and length(text) between 500 and 8000").orderBy("doc_id").collect():
+        texts = by_lang.setdefault(r.lang, [""])
+        texts[-1] += " " + r.text
+        if len(texts[-1]) > 30_000:
+            texts.append("")
+    rows = [(lang, text) for lang, texts in by_lang.items() for text in texts[:-1]]
+    found = spark.createDataFrame(rows, "lang string, text string").select("lang", language_id.learned_identity(docs).alias("x")).collect()
+    assert len(found) >= 5 and all(r.x.lang == r.lang for r in found)
+    assert sum(r.x.rejected for r in found) <= 0.1 * len(found)
+
+
+def test_texts_of_close_languages_are_not_rejected(spark):
+    """Four made-up languages, two of which share most of their words."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvz", k=rng.randint(3, 8))) for _ in range(3000)]
+    vocabulary = {"a": words[:1000], "b": words[200:1200], "c": words[1200:2100], "d": words[2100:]}
+    rows = [(i, " ".join(rng.choices(vocabulary["abcd"[i % 4]], k=150)), "abcd"[i % 4]) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.where(language_id.held_out()).select("lang", language_id.learned_identity(docs).alias("x")).collect()
+    for lang in "abcd":
+        own = [r.x for r in found if r.lang == lang]
+        assert sum(not x.rejected and x.lang == lang for x in own) >= 0.85 * len(own), lang
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     assert language_id.learn(spark.createDataFrame([], "doc_id long, text string, lang string")) == {}
 
