@@ -42,10 +42,10 @@ def run_retrain(spark: SparkSession, warehouse_path: str, model_dir: str, start:
                       *[F.col(c).alias(f"stored_{c}") for c in PREDICTED_COLUMNS],
                       F.coalesce(F.col("created_at") >= utc_midnight(start), F.lit(False)).alias("held_out")).where(" AND ".join(f"{f} IS NOT NULL" for f in FEATURES))
     held_out = rows.where("held_out")
-    # The forests draw their samples partition by partition, so rows are dealt out and ordered by their values first.
     columns = [F.col(f"`{c}`") for c in FEATURES + TARGETS]
-    train = rows.where("NOT held_out").select(*columns).repartition(models.FIT_PARTITIONS, *columns).sortWithinPartitions(*columns)
-    train_rows = train.agg(*[F.count(F.col(f"`{t}`")).alias(t) for t in TARGETS]).first()
+    train = rows.where("NOT held_out").select(*columns)
+    train_rows = train.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f"`{t}`")).alias(t) for t in TARGETS]).first()
+    train = forests.dealt_out(train, train_rows["rows"], columns)
     assembler, fitted = forests.fit_forests(train, FEATURES, [t for t in TARGETS if train_rows[t]], models.FOREST_TREES, models.VOLUME_DEPTH, models.VOLUME_SEED)
     new = {f.target: f.model for f in fitted}
     scored = forests.score(held_out, forests.combined_scorer(assembler, list(new.values()))) if new else held_out

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from roadflow.operators import forests
 from roadflow.plans import models
 from roadflow.schema import BUCKETS, TARGETS
 
@@ -56,6 +57,13 @@ def test_split_is_about_one_fifth_and_depends_on_key_only(spark, tables_dir):
     assert split.join(again, "row_key").where(split["split"] != again["split"]).count() == 0
 
 
+def test_rows_to_fit_on_come_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(forests, "FIT_PARTITION_ROWS", 100)
+    train, _, n_train, _ = models._split(spark.range(20000).withColumnRenamed("id", "row_key"), models.LANE_SEED)
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_train and max(sizes) < 200
+
+
 def test_volume_models_fit_better_than_the_mean(spark, tables_dir, model_dir):
     metrics = models.train_volume_models(spark, tables_dir).collect()
     assert sorted(r["target"] for r in metrics) == sorted(TARGETS)
